@@ -85,6 +85,9 @@ def resolve_duplicate_submissions(sess: DataFrame) -> DataFrame:
 
 
 def session_values(answers: DataFrame) -> DataFrame:
-    """Largest numeric answer per (session, item); missing codes are not numbers."""
-    a = normalised(distinct_answers(answers))
+    """Largest numeric answer per (session, item); missing codes are not numbers.
+
+    A maximum ignores export copies, so no de-duplication shuffle is needed.
+    """
+    a = normalised(answers)
     return a.groupBy(*SESSION_KEY, "item").agg(F.max(answer_value("raw")).alias("value"))

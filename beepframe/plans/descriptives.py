@@ -23,7 +23,7 @@ def descriptives(spark: SparkSession, root: str) -> stats.Descriptives:
 
 def unpivot_observations(spark: SparkSession, root: str) -> DataFrame:
     """Long rating-item answers with their numeric value (null kept)."""
-    return descriptives(spark, root).obs
+    return descriptives(spark, root).obs.select("answer_id", "dataset_id", "participant", "item", "value")
 
 
 def participant_eligibility(spark: SparkSession, root: str) -> DataFrame:
