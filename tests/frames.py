@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,7 +31,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -42,6 +43,8 @@ def _norm_value(v, digits):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x, digits)) for k, x in v.items()))
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
