@@ -50,6 +50,7 @@ def observations(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
     projected = answers.select(
         "answer_id",
         "dataset_id",
+        "session",
         norm("participant").alias("participant"),
         norm("item").alias("item"),
         answer_value("raw").alias("value"),
