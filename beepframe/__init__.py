@@ -8,3 +8,11 @@ Subpackages:
 - ``plans``: whole jobs of the form ``job(spark, root) -> DataFrame``.
 - ``streaming``: incremental ingestion and live counts.
 """
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions used inside pandas UDFs travel to Python workers by value, so the
+# workers do not need this package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
