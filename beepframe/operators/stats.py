@@ -504,3 +504,80 @@ class Descriptives:
                 "person_dots",
             )
         )
+
+
+def reml_icc(inc: DataFrame, grid_points: int = 64, rounds: int = 3) -> DataFrame:
+    """ICC of a random-intercept model fitted by restricted maximum likelihood.
+
+    With lambda = tau2 / sigma2 the REML log-likelihood, profiled over sigma2
+    and the mean, depends on the data only through per-person n, mean and
+    within sum of squares:
+
+        w_i = n_i / (1 + n_i lambda),  mu = sum w_i m_i / sum w_i
+        Q = SSW + sum w_i (m_i - mu)^2,  sigma2 = Q / (N - 1)
+        l = -((N - 1) log sigma2 + sum log(1 + n_i lambda) + log sum w_i) / 2
+
+    The search runs over icc = lambda / (1 + lambda) in [0, 1): every round
+    scores a grid of candidate values with one distributed aggregation over
+    the per-person table and narrows the interval around the best one.
+    """
+    person = inc.select(
+        *ITEM_KEY,
+        F.col("n").cast("double").alias("n"),
+        F.col("mean").alias("m"),
+        (F.col("n") * F.col("m2")).alias("ss"),
+    )
+    totals = person.groupBy(*ITEM_KEY).agg(
+        F.sum("n").alias("N"), F.sum("ss").alias("SSW"), F.count(F.lit(1)).alias("k")
+    )
+    lo = totals.select(*ITEM_KEY, F.lit(0.0).alias("_lo"), F.lit(1.0).alias("_hi"))
+    best = None
+    for _ in range(rounds):
+        cand = lo.select(
+            *ITEM_KEY,
+            F.explode(F.sequence(F.lit(0), F.lit(grid_points))).alias("_j"),
+            "_lo",
+            "_hi",
+        ).withColumn("rho", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_j") / grid_points).filter(
+            F.col("rho") < 1.0
+        )
+        scored = _reml_profile(person, totals, F.broadcast(cand.select(*ITEM_KEY, "rho")))
+        w = Window.partitionBy(*ITEM_KEY).orderBy(F.desc_nulls_last("loglik"), "rho")
+        best = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+        step = F.lit(1.0 / grid_points)
+        width = F.col("_hi") - F.col("_lo")
+        lo = best.join(lo, ITEM_KEY).select(
+            *ITEM_KEY,
+            F.greatest(F.lit(0.0), F.col("rho") - width * step).alias("_lo"),
+            F.least(F.lit(1.0), F.col("rho") + width * step).alias("_hi"),
+        )
+    ok = F.coalesce(F.col("sigma2") > 0, F.lit(False)) & F.col("loglik").isNotNull()
+    lam = F.col("rho") / (1 - F.col("rho"))
+    return best.select(
+        *ITEM_KEY,
+        F.when(ok, lam * F.col("sigma2")).alias("tau2"),
+        F.when(ok, F.col("sigma2")).alias("sigma2"),
+        F.when(ok, F.col("rho")).alias("icc"),
+        ok.alias("converged"),
+    )
+
+
+def _reml_profile(person: DataFrame, totals: DataFrame, cand: DataFrame) -> DataFrame:
+    lam = F.col("rho") / (1 - F.col("rho"))
+    w = F.col("n") / (1 + F.col("n") * lam)
+    sums = (
+        person.join(cand, ITEM_KEY)
+        .groupBy(*ITEM_KEY, "rho")
+        .agg(
+            F.sum(w).alias("sw"),
+            F.sum(w * F.col("m")).alias("swm"),
+            F.sum(w * F.col("m") * F.col("m")).alias("swmm"),
+            F.sum(F.log1p(F.col("n") * lam)).alias("slog"),
+        )
+    )
+    q = F.col("SSW") + F.col("swmm") - F.col("swm") * F.col("swm") / F.col("sw")
+    sigma2 = F.greatest(q, F.lit(0.0)) / (F.col("N") - 1)
+    loglik = -0.5 * ((F.col("N") - 1) * F.log(sigma2) + F.col("slog") + F.log(F.col("sw")))
+    return sums.join(totals, ITEM_KEY).select(
+        *ITEM_KEY, "rho", F.when(F.col("N") > 1, sigma2).alias("sigma2"), F.when(sigma2 > 0, loglik).alias("loglik")
+    )

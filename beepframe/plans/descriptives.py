@@ -114,9 +114,74 @@ def write_item_reports(documents: DataFrame, path: str) -> None:
 
 def item_index(spark: SparkSession, report_path: str) -> DataFrame:
     """(dataset_id, item) of every stored report, earlier runs included."""
-    return (
-        spark.read.option("basePath", report_path)
-        .json(report_path)
-        .select(F.col("dataset_id").cast("string").alias("dataset_id"), "item")
-        .distinct()
+    return spark.read.schema("item string, dataset_id string").json(report_path).select("dataset_id", "item").distinct()
+
+
+def icc_mixed_model(spark: SparkSession, root: str) -> DataFrame:
+    """ICC from a random-intercept model fitted by REML, per kept item."""
+    return stats.reml_icc(descriptives(spark, root).included)
+
+
+def approx_item_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of every rating item in one pass.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per item and task,
+    merged after the shuffle; the rank error is at most n / accuracy.
+    """
+    t = Tables(spark, root)
+    values = stats.observations(t.answers, t.coding_sheet).filter(F.col("value").isNotNull())
+    return values.groupBy(*ITEM_KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+    ).select(*ITEM_KEY, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
+def rerun_descriptives(
+    answers: DataFrame,
+    coding_sheet: DataFrame,
+    studies: DataFrame,
+    ids: DataFrame,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Item reports for the requested studies only, plus a row per unknown id.
+
+    Answers are cut to the requested studies before anything is computed
+    (on a store partitioned by study this prunes partitions), and a study's
+    report never depends on other studies. With ``report_path`` the nested
+    reports are written with dynamic partition overwrite, so only the
+    requested studies' folders are replaced.
+    """
+    wanted = F.broadcast(ids.select("dataset_id").distinct())
+    d = stats.Descriptives(answers.join(wanted, "dataset_id", "left_semi"), coding_sheet.join(wanted, "dataset_id", "left_semi"))
+    if report_path:
+        write_item_reports(d.documents(), report_path)
+    known = d.report().select(
+        "dataset_id", "item", F.lit(False).alias("unknown"), "n_included", "n_excluded", "icc", "scale_min", "scale_max"
     )
+    unknown = ids.select("dataset_id").distinct().join(studies.select("dataset_id"), "dataset_id", "left_anti")
+    missing = unknown.select(
+        "dataset_id",
+        F.lit(None).cast("string").alias("item"),
+        F.lit(True).alias("unknown"),
+        *[F.lit(None).cast(t).alias(c) for c, t in [("n_included", "bigint"), ("n_excluded", "bigint"), ("icc", "double"), ("scale_min", "double"), ("scale_max", "double")]],
+    )
+    return known.unionByName(missing)
+
+
+def rerun_descriptives_for_datasets(
+    spark: SparkSession, root: str, extra_ids: tuple[str, ...] = ("9999",), first_n: int = 3
+) -> DataFrame:
+    """Reports of the first ``first_n`` studies (ascending id) plus the given ids."""
+    t = Tables(spark, root)
+    first = t.studies.select("dataset_id").orderBy("dataset_id").limit(first_n)
+    ids = first.unionByName(spark.createDataFrame([(i,) for i in extra_ids], "dataset_id string"))
+    return rerun_descriptives(t.answers, t.coding_sheet, t.studies, ids)
+
+
+def item_index_of_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store this run's item reports in a fresh report folder and list its index."""
+    from beepframe.session import work_dir
+
+    path = work_dir(spark, "item-reports")
+    write_item_reports(item_documents(spark, root), path)
+    return item_index(spark, path)
