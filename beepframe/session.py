@@ -66,3 +66,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Spark can reach."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (staging output), recursively."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
