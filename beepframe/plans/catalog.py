@@ -130,3 +130,10 @@ def normalize_annotations(spark: SparkSession, root: str) -> DataFrame:
 def normalize_annotation_json(spark: SparkSession, path: str) -> DataFrame:
     """Annotation records from JSON files, forced into the 13 coding columns."""
     return C.normalize_annotations(spark.read.option("multiLine", "true").json(path))
+
+
+def suggest_constructs(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested construct for every unannotated rating item."""
+    from beepframe.operators.suggest import suggest
+
+    return suggest(Tables(spark, root).coding_sheet)
