@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beepframe.operators.answers import distinct_answers
-from beepframe.session import exists, remove_tree, work_dir
+from beepframe.session import exists, remove_tree, touch, work_dir
 from beepframe.sources.tables import ANSWERS, Tables
 
 # Files per study partition written by one job; spreads a large study over tasks.
@@ -81,19 +81,21 @@ def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_co
     table. Merging a load a second time changes nothing.
     """
     stage = f"{table_path.rstrip('/')}_staging/{load_id}"
-    if not exists(spark, f"{stage}/_SUCCESS"):
+    done = f"{stage}/_STAGED"
+    if not exists(spark, done):
         latest = (
             loads.groupBy("answer_id")
             .agg(F.max_by(F.struct(*ANSWERS.fieldNames()), F.col(order_col)).alias("_r"))
             .select("_r.*")
         )
-        if exists(spark, f"{table_path}/_SUCCESS"):
+        if exists(spark, table_path):
             studies = F.broadcast(latest.select("dataset_id").distinct())
             current = read_answer_table(spark, table_path).join(studies, "dataset_id", "left_semi")
             merged = current.join(latest.select("answer_id"), "answer_id", "left_anti").unionByName(latest)
         else:
             merged = latest
         write_partitioned(merged, stage)
+        touch(spark, done)
         made_here = True
     else:
         made_here = False

@@ -84,3 +84,9 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself (staging output), recursively."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to mark staged output as complete)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
