@@ -45,8 +45,8 @@ def rating_items(coding_sheet: DataFrame) -> DataFrame:
     )
 
 
-def observations(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
-    """Long rating-item answers, keeping missing ones as null values."""
+def rating_answers(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
+    """Rating-item answers with their numeric value; export copies not yet removed."""
     projected = answers.select(
         "answer_id",
         "dataset_id",
@@ -55,8 +55,12 @@ def observations(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
         norm("item").alias("item"),
         answer_value("raw").alias("value"),
     )
-    kept = projected.join(F.broadcast(rating_items(coding_sheet)), ITEM_KEY, "left_semi")
-    return distinct_answers(kept)
+    return projected.join(F.broadcast(rating_items(coding_sheet)), ITEM_KEY, "left_semi")
+
+
+def observations(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
+    """Long rating-item answers, keeping missing ones as null values, each export row once."""
+    return distinct_answers(rating_answers(answers, coding_sheet))
 
 
 def study_participants(answers: DataFrame) -> DataFrame:
@@ -65,9 +69,14 @@ def study_participants(answers: DataFrame) -> DataFrame:
 
 
 def frequencies(obs: DataFrame) -> DataFrame:
-    """Count of each distinct non-null value per participant and item."""
+    """Count of each distinct non-null value per participant and item.
+
+    Export copies are removed by counting distinct answer ids inside the
+    aggregation, whose only exchange is keyed by (item, participant, value);
+    no separate shuffle on answer_id is needed.
+    """
     return obs.filter(F.col("value").isNotNull()).groupBy(*PERSON_KEY, "value").agg(
-        F.count(F.lit(1)).alias("c")
+        F.count_distinct("answer_id").alias("c")
     )
 
 
@@ -388,17 +397,18 @@ class Descriptives:
     """All intermediate tables of one descriptive run, built lazily once."""
 
     def __init__(self, answers: DataFrame, coding_sheet: DataFrame, materialize: bool = True):
-        self.obs = observations(answers, coding_sheet)
+        raw_obs = rating_answers(answers, coding_sheet)
+        self.obs = distinct_answers(raw_obs)
         self.participants = study_participants(answers)
-        self.freq = frequencies(self.obs)
+        self.freq = frequencies(raw_obs)
         person = person_stats(self.freq)
         per_study = self.participants.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_participants"))
         if materialize:
             # The per-person table has one row per participant and item, far
             # smaller than the answers; every item-level result reads it, so
             # it is written once instead of being recomputed per branch.
-            person = checkpointed(person)
-            per_study = checkpointed(per_study)
+            person = checkpointed(person, "person-stats")
+            per_study = checkpointed(per_study, "study-participants")
         self.person = person
         self.per_study = per_study
         self.inclusion = item_inclusion(self.person, self.per_study)

@@ -58,14 +58,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+def checkpointed(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
-    The files live in the shared checkpoint folder, so a lost executor does
-    not lose them, unlike a cache or a local checkpoint.
+    One job computes and stores the rows; later plans read the files with
+    column pruning instead of recomputing the lineage. The files live in the
+    shared checkpoint folder, so a lost executor does not lose them, unlike
+    a cache or a local checkpoint.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
