@@ -97,7 +97,7 @@ def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_catalog_contract(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the declared document rules that basic validation skips."""
-    return C.audit_contract(Tables(spark, root).metadata_docs)
+    return C.audit_document_rules(Tables(spark, root).metadata_docs)
 
 
 def parse_affect_lists(spark: SparkSession, root: str) -> DataFrame:
