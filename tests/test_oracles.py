@@ -26,7 +26,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, data_root, name, scale):
     root = os.path.join(data_root, scale)
