@@ -232,49 +232,61 @@ def approximate_neighbours(
     probes: int | None = None,
     clusters: int | None = None,
     chunk_rows: int = BLOCK_ROWS,
+    exact_below: int = 2 * BLOCK_ROWS,
+    homes: int = 2,
     seed: int = 7,
 ) -> DataFrame:
     """Top-k neighbours scored only against the items of the nearest clusters.
 
-    Spherical k-means (cosine distance) groups the items; each item is the
-    candidate of its own cluster and a query of its ``probes`` nearest
-    clusters. Clusters larger than ``chunk_rows`` are cut into chunks, so an
-    unbalanced clustering never puts one huge group into a task. Work falls
-    from n^2 to about n^2 * probes / clusters.
+    A catalog of at most ``exact_below`` items is searched exactly: scoring it
+    takes one or two block tasks, less than fitting clusters. Larger catalogs
+    use an inverted file: spherical k-means (cosine distance) groups the items;
+    each item is a candidate in its ``homes`` nearest clusters and a query of
+    its ``probes`` nearest clusters, and a pair found twice counts once.
+    Clusters larger than ``chunk_rows`` are cut into chunks, so an unbalanced
+    clustering never puts one huge group into a task. Work falls from n^2 to
+    about n^2 * probes * homes / clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     n = vectors.count()
+    if n <= exact_below:
+        return exact_neighbours(vectors, k)
     c = clusters or max(1, int(math.sqrt(n)))
-    p = min(c, probes or max(2, math.ceil(0.4 * c)))
+    p = min(c, probes or max(3, math.ceil(0.15 * c)))
+    h = min(c, homes)
     v = vectors.select(*ITEM, "embedding").withColumn("features", array_to_vector("embedding"))
     model = KMeans(k=c, seed=seed, distanceMeasure="cosine", maxIter=20, featuresCol="features").fit(v)
     centers = np.vstack(model.clusterCenters())
     centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
     spark = vectors.sparkSession
     bc = spark.sparkContext.broadcast(centers)
+    depth = max(p, h)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(emb: pd.Series) -> pd.Series:
         cs = bc.value
         m = np.vstack(emb.map(lambda x: np.asarray(x, dtype=np.float64)).to_numpy()) if len(emb) else np.zeros((0, cs.shape[1]))
-        order = np.argsort(-(m @ cs.T), axis=1, kind="stable")[:, :p]
+        order = np.argsort(-(m @ cs.T), axis=1, kind="stable")[:, :depth]
         return pd.Series([row.astype(np.int32).tolist() for row in order])
 
-    probed = v.drop("features").withColumn("_near", nearest("embedding")).withColumn("_home", F.col("_near")[0])
-    sizes = probed.groupBy("_home").agg(F.count(F.lit(1)).alias("_size"))
-    chunks = sizes.select("_home", F.greatest(F.lit(1), F.ceil(F.col("_size") / chunk_rows)).cast("int").alias("_chunks"))
-    home = probed.join(F.broadcast(chunks), "_home").withColumn(
+    probed = v.drop("features").withColumn("_near", nearest("embedding"))
+    home = probed.select(*ITEM, "embedding", F.explode(F.slice("_near", 1, h)).alias("_cl"))
+    sizes = home.groupBy("_cl").agg(F.count(F.lit(1)).alias("_size"))
+    chunks = sizes.select("_cl", F.greatest(F.lit(1), F.ceil(F.col("_size") / chunk_rows)).cast("int").alias("_chunks"))
+    candidates = home.join(F.broadcast(chunks), "_cl").withColumn(
         "_chunk", F.pmod(F.xxhash64("dataset_id", "variable_name"), F.col("_chunks")).cast("int")
     )
-    candidates = home.select(*ITEM, "embedding", F.col("_home").alias("_cl"), "_chunk")
     queries = (
-        probed.select(*ITEM, "embedding", F.explode("_near").alias("_cl"))
-        .join(F.broadcast(chunks.withColumnRenamed("_home", "_cl")), "_cl")
+        probed.select(*ITEM, "embedding", F.explode(F.slice("_near", 1, p)).alias("_cl"))
+        .join(F.broadcast(chunks), "_cl")
         .select(*ITEM, "embedding", "_cl", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
     )
-    return _merge_top(_blocked_scores(queries, candidates, ["_cl", "_chunk"], k), k)
+    partial = _blocked_scores(queries, candidates, ["_cl", "_chunk"], k).dropDuplicates(
+        [*ITEM, "neighbor_dataset_id", "neighbor_variable_name"]
+    )
+    return _merge_top(partial, k)
 
 
 def neighbour_lists(items: DataFrame, edges: DataFrame) -> DataFrame:

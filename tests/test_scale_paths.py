@@ -66,7 +66,7 @@ def test_single_study_has_no_neighbours(spark):
 
 def test_approximate_neighbours_stay_in_other_studies(spark):
     vecs, df = _vectors(spark, n=120)
-    approx = S.approximate_neighbours(df, chunk_rows=8).collect()
+    approx = S.approximate_neighbours(df, chunk_rows=8, exact_below=0).collect()
     assert all(r.neighbor_dataset_id != r.dataset_id for r in approx)
     assert max(r.rank for r in approx) <= 10
 
