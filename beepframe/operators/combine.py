@@ -122,3 +122,17 @@ def take_rows(df: DataFrame, n: int, order_by: list[str] | None = None, seed: st
     if seed is not None:
         return df.orderBy(F.md5(F.concat(F.col(key).cast("string"), F.lit(seed))), key).limit(n)
     return df.orderBy(*(order_by or [])).limit(n)
+
+
+def column_presence_of_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Which column appears in which table, from the schemas alone.
+
+    Only names are read (table metadata on the driver); the result is one row
+    per column with the tables holding it, for planning a harmonisation.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(name, c) for name, t in tables.items() for c in t.columns]
+    pairs = spark.createDataFrame(rows, "table string, column string")
+    return pairs.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n_tables"), F.array_sort(F.collect_list("table")).alias("tables")
+    )

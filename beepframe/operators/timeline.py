@@ -169,3 +169,19 @@ def complete_grid(observed: DataFrame, sizes: DataFrame) -> DataFrame:
     return observed.select(*PARTICIPANT, "counter", "session").join(
         grid, [*PARTICIPANT, "counter"], "full"
     ).select(*PARTICIPANT, F.col("counter").cast("int"), "session")
+
+
+def repeated_keys(sess: DataFrame) -> DataFrame:
+    """Surplus sessions per study sharing participant, study day and slot beep.
+
+    Only sessions whose day and beep are both known count; a key seen c times
+    adds c - 1. Keys are grouped first (map-side partial counts), then summed
+    per study.
+    """
+    rows = slot_counter(sess).filter(F.col("day").isNotNull() & F.col("beep").isNotNull())
+    keys = rows.groupBy(*PARTICIPANT, "day", "beep").agg(F.count(F.lit(1)).alias("c"))
+    return (
+        keys.groupBy("dataset_id")
+        .agg(F.sum(F.col("c") - 1).alias("n_surplus"), F.count_if(F.col("c") > 1).alias("n_keys"))
+        .filter(F.col("n_surplus") > 0)
+    )

@@ -9,6 +9,7 @@ from beepframe.functions.columns import is_blank, norm
 from beepframe.operators import answers as A
 from beepframe.operators import quality as Q
 from beepframe.operators import stats
+from beepframe.operators import timeline as TL
 from beepframe.sources.tables import Tables
 
 
@@ -163,7 +164,7 @@ def panel_findings(answers: DataFrame, coding_sheet: DataFrame, studies: DataFra
     parts = [
         Q.find_sentinels(answers).select("dataset_id", F.lit("find_sentinels").alias("check"), "item", "n", warn.alias("severity")),
         Q.find_empty_items(answers).select("dataset_id", F.lit("find_empty_items").alias("check"), "item", F.lit(1).cast("bigint").alias("n"), warn.alias("severity")),
-        _repeated(answers).select("dataset_id", F.lit("count_repeated_answers").alias("check"), none.alias("item"), F.col("n_surplus").alias("n"), warn.alias("severity")),
+        TL.repeated_keys(A.sessions(answers).drop("n_rows")).select("dataset_id", F.lit("count_repeated_answers").alias("check"), none.alias("item"), F.col("n_surplus").alias("n"), warn.alias("severity")),
         Q.check_participant_counts(answers, studies).filter(~F.col("matches")).select(
             "dataset_id", F.lit("check_participant_counts").alias("check"), none.alias("item"), F.col("observed").alias("n"), warn.alias("severity")
         ),
@@ -187,16 +188,6 @@ def panel_findings(answers: DataFrame, coding_sheet: DataFrame, studies: DataFra
     return out
 
 
-def _repeated(answers: DataFrame) -> DataFrame:
-    from beepframe.operators import timeline as TL
-
-    rows = TL.slot_counter(A.sessions(answers).drop("n_rows")).filter(
-        F.col("day").isNotNull() & F.col("beep").isNotNull()
-    )
-    keys = rows.groupBy(*TL.PARTICIPANT, "day", "beep").agg(F.count(F.lit(1)).alias("c"))
-    return keys.groupBy("dataset_id").agg(F.sum(F.col("c") - 1).alias("n_surplus")).filter(F.col("n_surplus") > 0)
-
-
 def validate_panel(spark: SparkSession, root: str) -> DataFrame:
     """All data checks of the panel in one findings table."""
     t = Tables(spark, root)

@@ -98,18 +98,7 @@ def day_from_enrolment(spark: SparkSession, root: str) -> DataFrame:
 
 def count_repeated_answers(spark: SparkSession, root: str) -> DataFrame:
     """Surplus prompts per study sharing participant, day and beep."""
-    rows = TL.slot_counter(_sessions(spark, root)).filter(
-        F.col("day").isNotNull() & F.col("beep").isNotNull()
-    )
-    keys = rows.groupBy(*TL.PARTICIPANT, "day", "beep").agg(F.count(F.lit(1)).alias("c"))
-    return (
-        keys.groupBy("dataset_id")
-        .agg(
-            F.sum(F.col("c") - 1).alias("n_surplus"),
-            F.count_if(F.col("c") > 1).alias("n_keys"),
-        )
-        .filter(F.col("n_surplus") > 0)
-    )
+    return TL.repeated_keys(_sessions(spark, root))
 
 
 def complete_prompt_grid(spark: SparkSession, root: str) -> DataFrame:
