@@ -86,3 +86,37 @@ def is_blank(c: str | Column) -> Column:
 def finite(c: str | Column) -> Column:
     x = col(c)
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+
+# English month abbreviations in calendar order, for day-first layouts such as 7-Mar-2021.
+MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def wall_clock(text: str | Column, pattern: str, order: str) -> Column:
+    """Wall-clock time built from the parts a regex captures, else null.
+
+    ``order`` names the captured groups in sequence: ``y`` year, ``m`` month
+    (number), ``b`` month abbreviation, ``d`` day, ``H`` hour, ``M`` minute,
+    ``S`` second (absent parts are 0). The time is assembled with
+    ``try_make_timestamp_ntz``, so it never depends on the session time zone
+    and an impossible date gives null instead of an error.
+    """
+    t = F.trim(col(text))
+    parts = {k: F.regexp_extract(t, pattern, i + 1) for i, k in enumerate(order)}
+    found = t.rlike(pattern)
+
+    def num(k: str, default: int = 0) -> Column:
+        return parts[k].try_cast("int") if k in parts else F.lit(default)
+
+    if "b" in order:
+        months = F.create_map(*[F.lit(x) for i, m in enumerate(MONTH_ABBREVIATIONS, 1) for x in (m, i)])
+        month = F.try_element_at(months, F.lower(parts["b"]))
+    else:
+        month = num("m")
+    secs = parts["S"].try_cast("decimal(10,6)") if "S" in parts else F.lit(0).cast("decimal(10,6)")
+    return F.when(found, F.try_make_timestamp_ntz(num("y"), month, num("d"), num("H"), num("M"), secs))
+
+
+def first_wall_clock(text: str | Column, layouts: list[tuple[str, str]]) -> Column:
+    """The first layout that yields a time, tried in order."""
+    return F.coalesce(*[wall_clock(text, p, o) for p, o in layouts])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beepframe.functions.columns import MISSING_TOKENS, NUMBER_PATTERN
+from beepframe.functions.columns import MISSING_TOKENS, NUMBER_PATTERN, first_wall_clock
 from beepframe.functions.names import clean_names
 
 __all__ = ["clean_names"]
@@ -253,26 +253,20 @@ def split_column(df: DataFrame, column: str, into: tuple[str, str] = ("day", "be
     return df.withColumn(into[0], F.element_at(checked, 1)).withColumn(into[1], F.element_at(checked, 2))
 
 
-# Text layouts of local times, tried in order, with the pattern that finds
-# the leading timestamp and the format that parses it.
+# Text layouts of local times, tried in order: a pattern capturing the parts
+# and their order (see ``functions.columns.wall_clock``). Unpadded fields are
+# accepted and trailing text is ignored.
 TIMESTAMP_LAYOUTS = [
-    (r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2})", "yyyy-M-d H:mm:ss"),
-    (r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2})", "yyyy-M-d H:mm"),
-    (r"^(\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2})", "M/d/yyyy H:mm"),
-    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^(\d{1,2}-[A-Za-z]{3}-\d{4} \d{1,2}:\d{2})", "d-MMM-yyyy H:mm"),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2}):(\d{2})", "ymdHMS"),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2})", "ymdHM"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})", "mdyHM"),
+    (r"^(\d{1,2})-([A-Za-z]{3})-(\d{4}) (\d{1,2}):(\d{2})", "dbyHM"),
 ]
 
 
 def parse_timestamp(c: Column, layouts: list[tuple[str, str]] = TIMESTAMP_LAYOUTS) -> Column:
     """Wall-clock time from the first matching text layout; trailing text ignored; else null."""
-    t = F.trim(c)
-    out = None
-    for pattern, fmt in layouts:
-        prefix = F.regexp_extract(t, pattern, 1)
-        parsed = F.when(prefix != "", F.try_to_timestamp(prefix, F.lit(fmt)).cast("timestamp_ntz"))
-        out = parsed if out is None else F.coalesce(out, parsed)
-    return out
+    return first_wall_clock(c, layouts)
 
 
 def combine_date_time(date: Column, time: Column) -> Column:
@@ -294,11 +288,14 @@ def wall_clock(instant: Column, tz: str) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit(tz), instant.cast("timestamp_ntz"))
 
 
+# Date layouts: yyyyMMdd numbers, ISO text (a time suffix is ignored) and M/d/yyyy.
+DATE_LAYOUTS = [
+    (r"^(\d{4})(\d{2})(\d{2})$", "ymd"),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})", "mdy"),
+]
+
+
 def parse_date(c: Column) -> Column:
     """A date from ISO text, a ``yyyyMMdd`` number, text with a time suffix, or a timestamp."""
-    t = F.trim(c.cast("string"))
-    return F.coalesce(
-        F.when(t.rlike(r"^\d{8}$"), F.to_date(F.try_to_timestamp(t, F.lit("yyyyMMdd")))),
-        F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.to_date(F.try_to_timestamp(F.regexp_extract(t, r"^(\d{4}-\d{1,2}-\d{1,2})", 1), F.lit("yyyy-M-d")))),
-        F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}"), F.to_date(F.try_to_timestamp(F.regexp_extract(t, r"^(\d{1,2}/\d{1,2}/\d{4})", 1), F.lit("M/d/yyyy")))),
-    )
+    return F.to_date(first_wall_clock(c.cast("string"), DATE_LAYOUTS))
