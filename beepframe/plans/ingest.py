@@ -67,38 +67,70 @@ def ingest_answers(spark: SparkSession, root: str) -> DataFrame:
     return split_known(t.answers, t.studies)[0]
 
 
+def _row_hash():
+    return F.xxhash64(*[F.col(c) for c in ANSWERS.fieldNames()])
+
+
 def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_col: str, load_id: str) -> None:
     """Upsert one or more loads into the stored table, keyed by answer_id.
 
     Later loads (by ``order_col``) replace earlier rows with the same
-    answer_id, exactly as merging the loads one after another would. Only
-    the studies present in the loads are rewritten.
-
-    The merged partitions are first written in full to a staging folder
-    named after ``load_id``, then copied over the table. If the copy fails,
-    running the same merge again finds the complete staged result and only
-    repeats the copy, so no partition is ever rebuilt from a half-written
-    table. Merging a load a second time changes nothing.
+    answer_id, exactly as merging the loads one after another would.
+
+    The stored side is read only as (study, answer_id, row hash) of the
+    studies the loads touch, so a daily load never scans or rewrites the
+    whole table:
+
+    - rows with a new answer_id are appended as new files (one job, whose
+      files become visible only when it commits);
+    - only studies where a stored answer_id arrives with different values
+      are rewritten: their merged partitions are first written in full to a
+      staging folder named after ``load_id`` and then copied over the table,
+      so a failed copy is repeated from the complete staged result.
+
+    Merging a load a second time finds nothing new and nothing changed, and
+    running a merge again after a failure finishes it without duplicates.
     """
+    latest = (
+        loads.groupBy("answer_id")
+        .agg(F.max_by(F.struct(*ANSWERS.fieldNames()), F.col(order_col)).alias("_r"))
+        .select("_r.*")
+    )
+    if not exists(spark, table_path):
+        write_partitioned(latest, table_path)
+        return
+    touched = F.broadcast(latest.select("dataset_id").distinct())
+
+    def stored() -> DataFrame:
+        # listed anew on every call, so a rewrite in between is seen
+        return (
+            read_answer_table(spark, table_path)
+            .join(touched, "dataset_id", "left_semi")
+            .select("answer_id", _row_hash().alias("_stored"))
+        )
+
+    keyed = latest.withColumn("_h", _row_hash())
+    changed = keyed.join(stored(), "answer_id").filter(F.col("_h") != F.col("_stored")).select("dataset_id").distinct()
+    changed_ids = [r.dataset_id for r in changed.collect()]
+    if changed_ids:
+        _rewrite_studies(spark, table_path, latest.filter(F.col("dataset_id").isin(changed_ids)), changed_ids, load_id)
+    fresh = latest.join(stored().select("answer_id"), "answer_id", "left_anti")
+    fresh.select(*ANSWERS.fieldNames()).repartition("dataset_id", F.pmod(F.xxhash64("answer_id"), F.lit(FILES_PER_STUDY))).write.mode(
+        "append"
+    ).partitionBy("dataset_id").parquet(table_path)
+
+
+def _rewrite_studies(spark: SparkSession, table_path: str, latest: DataFrame, studies: list[str], load_id: str) -> None:
+    """Replace the partitions of ``studies`` with stored rows updated by ``latest``."""
     stage = f"{table_path.rstrip('/')}_staging/{load_id}"
     done = f"{stage}/_STAGED"
+    made_here = False
     if not exists(spark, done):
-        latest = (
-            loads.groupBy("answer_id")
-            .agg(F.max_by(F.struct(*ANSWERS.fieldNames()), F.col(order_col)).alias("_r"))
-            .select("_r.*")
-        )
-        if exists(spark, table_path):
-            studies = F.broadcast(latest.select("dataset_id").distinct())
-            current = read_answer_table(spark, table_path).join(studies, "dataset_id", "left_semi")
-            merged = current.join(latest.select("answer_id"), "answer_id", "left_anti").unionByName(latest)
-        else:
-            merged = latest
+        current = read_answer_table(spark, table_path).filter(F.col("dataset_id").isin(studies))
+        merged = current.join(latest.select("answer_id"), "answer_id", "left_anti").unionByName(latest)
         write_partitioned(merged, stage)
         touch(spark, done)
         made_here = True
-    else:
-        made_here = False
     write_partitioned(read_answer_table(spark, stage), table_path)
     if made_here:
         remove_tree(spark, stage)

@@ -83,6 +83,11 @@ def test_merge_is_idempotent(spark):
     I.merge_loads(spark, table, day2, "_load", "day2-again")
     again = sorted(I.read_answer_table(spark, table).collect())
     assert first == again and len(first) == 6
+    # a later load that changes a stored row replaces it, and only its study is rewritten
+    fixed = day2.filter(F.col("answer_id") == 4).withColumn("raw", F.lit("7")).withColumn("_load", F.lit("2024-02-01").cast("date"))
+    I.merge_loads(spark, table, fixed, "_load", "fix")
+    rows = {r.answer_id: r.raw for r in I.read_answer_table(spark, table).collect()}
+    assert len(rows) == 6 and rows[4] == "7" and rows[5] == "4"
 
 
 def test_stream_restart_does_not_repeat_rows(spark):
