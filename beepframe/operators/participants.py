@@ -63,7 +63,7 @@ def merge_sources(sources: list[DataFrame]) -> DataFrame:
 
 
 def attach_by_position(
-    values: DataFrame, value_order: list[str], ids: DataFrame, id_order: list[str], group: list[str]
+    values: DataFrame, value_order: list, ids: DataFrame, id_order: list, group: list[str]
 ) -> DataFrame:
     """Pair the i-th value with the i-th id within each group.
 

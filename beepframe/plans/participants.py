@@ -55,9 +55,9 @@ def merge_participant_sources(spark: SparkSession, root: str) -> DataFrame:
 def attach_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Pair each study's stored trait values with its participants by position.
 
-    Values are taken in recording order (recorded_at, then wave and raw id)
-    and participants in order of first appearance (earliest prompt, then
-    id); the i-th value goes to the i-th participant.
+    Values are taken in recording order (recorded_at, then wave, raw id and
+    value, missing ones last) and participants in order of first appearance
+    (earliest prompt, then id); the i-th value goes to the i-th participant.
     """
     t = Tables(spark, root)
     values = t.participant_attributes.select(
@@ -68,7 +68,6 @@ def attach_by_position(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("dataset_id", "participant")
         .agg(F.min("sent_at").alias("first_seen"))
     )
-    out = P.attach_by_position(
-        values, ["recorded_at", "wave", "source_id", "trait"], ids, ["first_seen", "participant"], ["dataset_id"]
-    )
+    value_order = [F.col(c).asc_nulls_last() for c in ("recorded_at", "wave", "source_id", "trait")]
+    out = P.attach_by_position(values, value_order, ids, ["first_seen", "participant"], ["dataset_id"])
     return out.select("dataset_id", F.col("position").cast("bigint"), "participant", "trait")
