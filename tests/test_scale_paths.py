@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from beepframe.operators import similarity as S
