@@ -213,3 +213,20 @@ def write_panel(panel: DataFrame, findings: DataFrame, path: str) -> DataFrame:
     return blocked
 
 
+
+
+def publish_panel(spark: SparkSession, root: str, panel_path: str) -> DataFrame:
+    """Validate, then write the harmonised panel and its static table.
+
+    Studies with a structural error are left out of the write and returned;
+    the static participant table is written next to the panel.
+    """
+    from beepframe.operators.participants import static_table
+    from beepframe.plans.participants import write_static_table
+    from beepframe.plans.sessions import harmonised_panel
+
+    t = Tables(spark, root)
+    findings = panel_findings(t.answers, t.coding_sheet, t.studies)
+    blocked = write_panel(harmonised_panel(t.answers), findings, panel_path)
+    write_static_table(static_table(t.participant_attributes).join(blocked, "dataset_id", "left_anti"), panel_path)
+    return blocked

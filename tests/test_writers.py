@@ -93,3 +93,13 @@ def test_refreshed_cache_needs_no_second_refresh(spark, data_root):
     assert {r.action for r in plan.select("action").distinct().collect()} == {"keep"}
     norms = new_cache.select(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x).alias("n2")).collect()
     assert all(abs(r.n2 - 1.0) < 1e-4 for r in norms)
+
+
+def test_publish_panel_writes_static_table_beside_it(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    path = tempfile.mkdtemp(prefix="publish-") + "/panel"
+    blocked = {r.dataset_id for r in Q.publish_panel(spark, root, path).collect()}
+    panel_studies = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(os.path.join(path, "dataset_id=*"))}
+    static_studies = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(os.path.join(path + "_static", "dataset_id=*"))}
+    assert panel_studies and static_studies
+    assert not (panel_studies & blocked) and not (static_studies & blocked)
