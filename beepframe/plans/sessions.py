@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beepframe.functions.columns import answer_value, norm
 from beepframe.operators import answers as A
 from beepframe.operators import timeline as TL
+from beepframe.operators.ranking import rank_within
 from beepframe.sources.tables import Tables
 
 SESSION_KEY = A.SESSION_KEY
@@ -216,3 +217,46 @@ def pivot_answers_wide(spark: SparkSession, root: str) -> DataFrame:
         F.min("sent_at").alias("sent_at"),
         F.map_from_entries(F.collect_list(F.struct("item", "v"))).alias("values"),
     )
+
+
+def response_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from prompt to answer per participant: count, exact median and mean.
+
+    Kept submissions with an answer time count. The median is picked by a
+    distributed rank over (participant, latency), so a participant with a
+    huge share of prompts is still spread over many tasks.
+    """
+    kept = A.resolve_duplicate_submissions(_sessions(spark, root)).filter(F.col("answered").isNotNull())
+    lat = kept.select(
+        *TL.PARTICIPANT,
+        "session",
+        ((F.unix_micros(F.col("answered").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1e6).alias("seconds"),
+    )
+    counts = lat.groupBy(*TL.PARTICIPANT).agg(F.count(F.lit(1)).alias("n_answered"), F.avg("seconds").alias("mean_seconds"))
+    ranked = rank_within(lat, TL.PARTICIPANT, ["seconds", "session"], name="_r").join(counts, TL.PARTICIPANT)
+    lo = F.floor((F.col("n_answered") + 1) / 2)
+    hi = F.ceil((F.col("n_answered") + 1) / 2)
+    mid = ranked.groupBy(*TL.PARTICIPANT).agg(
+        F.avg(F.when((F.col("_r") == lo) | (F.col("_r") == hi), F.col("seconds"))).alias("median_seconds")
+    )
+    return counts.join(mid, TL.PARTICIPANT).select(*TL.PARTICIPANT, "n_answered", "median_seconds", "mean_seconds")
+
+
+def compliance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per study and study day: active participants, prompts, answered prompts and their share.
+
+    Days count from each participant's first kept prompt date, so the table
+    shows how answering holds up over a study's days.
+    """
+    kept = A.resolve_duplicate_submissions(_sessions(spark, root)).withColumn("_date", F.to_date("sent_at"))
+    first = kept.groupBy(*TL.PARTICIPANT).agg(F.min("_date").alias("_first"))
+    days = kept.join(first, TL.PARTICIPANT).withColumn("day", (F.datediff("_date", "_first") + 1).cast("int"))
+    return (
+        days.groupBy("dataset_id", "day")
+        .agg(
+            F.count_distinct("participant").alias("n_participants"),
+            F.count(F.lit(1)).alias("n_prompts"),
+            F.count("answered").alias("n_answered"),
+        )
+        .withColumn("answered_share", F.col("n_answered") / F.col("n_prompts"))
+    )

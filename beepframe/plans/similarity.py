@@ -80,3 +80,8 @@ def write_neighbour_report(lists: DataFrame, manifest: DataFrame, path: str) ->
     """Neighbour lists partitioned by study, and the manifest beside them."""
     lists.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("dataset_id").json(f"{path}/neighbors")
     manifest.coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+
+
+def similar_item_lists(spark: SparkSession, root: str) -> DataFrame:
+    """One ordered list of the ten most similar other-study items per rating item, empty when none."""
+    return neighbour_report(spark, root)[0]
