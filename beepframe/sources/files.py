@@ -109,9 +109,11 @@ def unknown_datasets(requested: DataFrame, corpus_ids: DataFrame) -> DataFrame:
     return requested.select("dataset_id").distinct().join(corpus_ids.select("dataset_id").distinct(), "dataset_id", "left_anti")
 
 
-def read_participant_files(spark: SparkSession, path: str) -> DataFrame:
+def read_participant_files(
+    spark: SparkSession, path: str, header_fixes: dict[str, str] | None = None, exclude: str | None = None
+) -> DataFrame:
     """One-file-per-participant exports under ``<study>/persons/`` stacked by header name."""
-    return exports.participant_files(exports.text_lines(spark, path, "*.csv"))
+    return exports.participant_files(exports.text_lines(spark, path, "*.csv"), header_fixes, exclude)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:

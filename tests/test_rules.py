@@ -15,6 +15,7 @@ from beepframe.operators import quality as Q
 from beepframe.operators import stats
 from beepframe.operators import timeline as TL
 from beepframe.sources import catalog as docs_source
+from beepframe.sources.exports import participant_files
 from builders import answers, coding_sheet, ts
 
 
@@ -190,3 +191,23 @@ def test_check_structure(spark):
     sheet = coding_sheet(spark, [("0001", 1, "id", "other", "", ""), ("0001", 2, "Day", "other", "", ""), ("0001", 3, "beep", "other", "", "")])
     r = Q.check_structure(sheet).first()
     assert (r.missing, r.unclean, r.ok) == (["day"], ["Day"], False)
+
+
+def test_participant_files_match_by_header_name(spark):
+    # made-up files: the second has swapped columns and a reworded question
+    lines = spark.createDataFrame(
+        [
+            ("0001/persons/a_at_x.org.csv", 1, 'Survey Creation Date,"How happy?","How sad?"'),
+            ("0001/persons/a_at_x.org.csv", 2, "2021-03-07 09:05:00,5,1"),
+            ("0001/persons/b.csv", 1, 'Survey Creation Date,"How sad?","How glad?"'),
+            ("0001/persons/b.csv", 2, "3/7/2021 9:05,2,6"),
+            ("0001/persons/b.csv", 3, "  "),
+            ("0001/persons/copy/b.csv", 1, "Survey Creation Date,x"),
+        ],
+        "file_name string, line_no int, line string",
+    )
+    plain = sorted((r.participant, r.item, r.value) for r in participant_files(lines).collect())
+    assert plain == [("a@x.org", "How happy?", 5.0), ("a@x.org", "How sad?", 1.0), ("b", "How glad?", 6.0), ("b", "How sad?", 2.0)]
+    fixed = {(r.participant, r.item) for r in participant_files(lines, {"How glad?": "How happy?"}).collect()}
+    assert ("b", "How happy?") in fixed
+    assert {r.participant for r in participant_files(lines, exclude=r"/b\.csv$").collect()} == {"a@x.org"}
