@@ -39,10 +39,6 @@ def strip_all(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
-def is_number_text(c: str | Column) -> Column:
-    return col(c).rlike(NUMBER_PATTERN)
-
-
 def is_missing_raw(raw: str | Column) -> Column:
     """True for a null answer or one whose trimmed text is a missing token."""
     r = col(raw)

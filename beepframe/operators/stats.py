@@ -266,11 +266,6 @@ def long_statistics(persons: DataFrame) -> DataFrame:
     return stacked.filter(finite("v"))
 
 
-def _quantile(rank_col: str, pos: Column) -> tuple[Column, Column, Column]:
-    lo = F.floor(pos)
-    return lo, lo + 1, pos - lo
-
-
 def stat_summary(long: DataFrame) -> DataFrame:
     """Exact type-7 quantiles per (item, statistic) using a distributed rank.
 
@@ -394,7 +389,11 @@ def person_dots(persons: DataFrame, inclusion: DataFrame) -> DataFrame:
 
 
 class Descriptives:
-    """All intermediate tables of one descriptive run, built lazily once."""
+    """All intermediate tables of one descriptive run.
+
+    Construction writes the per-person table (and per-study participant
+    counts) once; every other table is a lazy plan over them.
+    """
 
     def __init__(self, answers: DataFrame, coding_sheet: DataFrame, materialize: bool = True):
         raw_obs = rating_answers(answers, coding_sheet)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beepframe.functions.columns import answer_value, norm
+from beepframe.functions.columns import answer_value, norm, whole_number
 from beepframe.operators import answers as A
 from beepframe.operators import timeline as TL
 from beepframe.operators.ranking import rank_within
@@ -20,8 +20,7 @@ def _sessions(spark: SparkSession, root: str, with_rows: bool = False) -> DataFr
 
 
 def _int_text(c: str):
-    t = F.trim(F.col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return whole_number(c, "bigint")
 
 
 def flag_duplicate_submissions(spark: SparkSession, root: str) -> DataFrame:

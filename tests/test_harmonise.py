@@ -14,6 +14,7 @@ from beepframe.functions.names import clean_name
 from beepframe.operators import combine as J
 from beepframe.operators import harmonise as H
 from beepframe.operators.reshape import collapse_dummies
+from beepframe.plans.catalog import normalize_annotation_json
 from beepframe.sources import files as FS
 
 
@@ -171,3 +172,49 @@ def test_file_readers(spark):
     with open(os.path.join(cat, "0001_lee_metadata.json"), "w") as f:
         f.write('{"dataset_id": "0001", "features": []}')
     assert FS.read_catalog(spark, cat).first().file_name == "0001_lee_metadata.json"
+
+
+def test_more_helpers(spark):
+    a = spark.createDataFrame([("1", "x", "y", "")], "id string, a string, a2 string, b string").toDF("id", "a", "a", "b")
+    like = spark.createDataFrame([("1", "z")], "a string, id string")
+    assert H.align_columns(a, like).collect() == [("x", "1")]
+    blanks = spark.createDataFrame([("", "f"), (None, "g"), ("v", "h")], "x string, y string")
+    assert [r.x for r in H.coalesce_blank(blanks, "x", "y").collect()] == ["f", "g", "v"]
+    assert J.distinct_rows(blanks.unionByName(blanks), ["y"]).count() == 3
+    times = spark.createDataFrame([("2021-03-07", "09:05", 0)], "d string, t string, s long")
+    row = times.select(
+        H.combine_date_time(F.col("d"), F.col("t")).alias("ts"), H.wall_clock(H.to_instant(F.col("s")), "Europe/Berlin").alias("w")
+    ).first()
+    assert row.ts == dt.datetime(2021, 3, 7, 9, 5) and row.w == dt.datetime(1970, 1, 1, 1, 0)
+    presence = {r.column: r.tables for r in J.column_presence_of_tables({"p": blanks, "q": like}).collect()}
+    assert presence["x"] == ["p"] and presence["id"] == ["q"]
+    req = spark.createDataFrame([("0001",), ("0009",)], "dataset_id string")
+    have = spark.createDataFrame([("0001",)], "dataset_id string")
+    assert [r.dataset_id for r in FS.unknown_datasets(req, have).collect()] == ["0009"]
+
+
+def test_writers_and_json_annotations(spark):
+    base = tempfile.mkdtemp(prefix="write-")
+    df = spark.createDataFrame([("0001", "p", None)], "dataset_id string, id string, v double")
+    FS.write_table(df, os.path.join(base, "t"), fmt="tsv", partition_by=["dataset_id"])
+    text = open([os.path.join(r, f) for r, _, fs in os.walk(os.path.join(base, "t")) for f in fs if f.endswith(".csv")][0]).read()
+    assert text.splitlines() == ["id\tv", "p\tNA"]
+    # made-up annotation records: one lacks columns, one has an extra field
+    with open(os.path.join(base, "ann.json"), "w") as f:
+        f.write('[{"dataset_id": "0001", "name": "calm", "extra": 1}, {"dataset_id": "0002", "name": "sad", "construct": "affect"}]')
+    rows = normalize_annotation_json(spark, os.path.join(base, "ann.json")).collect()
+    assert len(rows[0]) == 13 and {r.construct for r in rows} == {"", "affect"}
+
+
+def test_participant_files_from_disk(spark):
+    base = tempfile.mkdtemp(prefix="persons-")
+    os.makedirs(os.path.join(base, "0001", "persons", "copy"))
+    # made-up participant files, one stray copy in a deeper folder
+    with open(os.path.join(base, "0001", "persons", "p1.csv"), "w") as f:
+        f.write('Survey Creation Date,"How calm?"\n2021-03-07 09:05:00,4\n\n')
+    with open(os.path.join(base, "0001", "persons", "copy", "p1.csv"), "w") as f:
+        f.write('Survey Creation Date,"How calm?"\n2021-03-07 09:05:00,4\n')
+    rows = FS.read_participant_files(spark, base).collect()
+    assert [(r.dataset_id, r.participant, r.item, r.value, r.created) for r in rows] == [
+        ("0001", "p1", "How calm?", 4.0, dt.datetime(2021, 3, 7, 9, 5))
+    ]

@@ -103,3 +103,14 @@ def test_publish_panel_writes_static_table_beside_it(spark, data_root):
     static_studies = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(os.path.join(path + "_static", "dataset_id=*"))}
     assert panel_studies and static_studies
     assert not (panel_studies & blocked) and not (static_studies & blocked)
+
+
+def test_neighbour_report_and_manifest(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    lists, manifest = SP.neighbour_report(spark, root)
+    path = tempfile.mkdtemp(prefix="neighbours-")
+    SP.write_neighbour_report(lists, manifest, path)
+    m = json.loads(open(glob.glob(os.path.join(path, "manifest", "*.json"))[0]).readline())
+    assert m["model"] == "encoder-v1" and m["k"] == 10 and m["n_items"] == lists.count()
+    docs = [json.loads(line) for f in glob.glob(os.path.join(path, "neighbors", "dataset_id=*", "*.json")) for line in open(f)]
+    assert len(docs) == m["n_items"] and all(len(d["neighbors"]) <= 10 for d in docs)
