@@ -21,6 +21,11 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _shuffle_partitions(spark, default: int = 200) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    return int(value) if value.isdigit() else default
+
+
 def rank_within(
     df: DataFrame,
     group_cols: list[str],
@@ -34,7 +39,7 @@ def rank_within(
     and the numbering is the same on every recomputation.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _shuffle_partitions(spark)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     pos = (
         df.repartitionByRange(n, *keys)
