@@ -36,15 +36,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this is the shared location named by ``spark.checkpoint.dir``.
     Only a local-mode session without one (a test or a laptop run) gets a
-    private temporary folder.
+    private temporary folder. A remote (Connect) session must name one.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        return base
     base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         base = tempfile.mkdtemp(prefix="beepframe-")
-        spark.sparkContext.setCheckpointDir(base)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
