@@ -253,7 +253,7 @@ def approximate_neighbours(
     if n <= exact_below:
         return exact_neighbours(vectors, k)
     c = clusters or max(1, int(math.sqrt(n)))
-    p = min(c, probes or max(3, math.ceil(0.15 * c)))
+    p = min(c, probes or max(3, math.ceil(0.05 * c)))
     h = min(c, homes)
     v = vectors.select(*ITEM, "embedding").withColumn("features", array_to_vector("embedding"))
     model = KMeans(k=c, seed=seed, distanceMeasure="cosine", maxIter=20, featuresCol="features").fit(v)

@@ -74,3 +74,22 @@ def test_suggestions_beat_the_majority_label(spark, root):
     top = train.groupBy("label_text").count().orderBy(F.desc("count"), "label_text").first()[0]
     baseline = held_out.select(F.avg((F.col("label_text") == top).cast("double"))).first()[0]
     assert accuracy >= baseline + 0.10
+
+
+def test_clustered_search_on_a_large_catalog(spark):
+    # made-up catalog: 6,000 unit vectors around 200 topics, spread over 50 studies
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    n, dim, topics, studies = 6000, 32, 200, 50
+    v = rng.normal(size=(topics, dim))[rng.integers(0, topics, size=n)] + 0.6 * rng.normal(size=(n, dim))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    rows = [(f"{i % studies:04d}", f"v{i:05d}", [float(x) for x in v[i].astype(np.float32)]) for i in range(n)]
+    df = spark.createDataFrame(rows, "dataset_id string, variable_name string, embedding array<float>").cache()
+    exact, approx = defaultdict(set), defaultdict(set)
+    for r in S.exact_neighbours(df).collect():
+        exact[(r.dataset_id, r.variable_name)].add(r.neighbor_variable_name)
+    for r in S.approximate_neighbours(df).collect():
+        approx[(r.dataset_id, r.variable_name)].add(r.neighbor_variable_name)
+    recall = sum(len(exact[k] & approx[k]) / len(exact[k]) for k in exact) / len(exact)
+    assert recall >= 0.9
