@@ -106,10 +106,28 @@ def start_hourly_counts(
     return w.start()
 
 
-def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current count of every hour: its row from the latest batch."""
+def hourly_counts(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The current count of every hour: its row from the latest batch.
+
+    With a snapshot (see ``snapshot_hourly_counts``) only batches newer than
+    the snapshot are read, so a long-running stream does not make every read
+    scan its whole history.
+    """
     rows = spark.read.schema(HOURLY_SCHEMA + ", batch_id bigint").parquet(out_path)
+    if snapshot_path:
+        snap = spark.read.schema(HOURLY_SCHEMA + ", batch_id bigint").parquet(snapshot_path)
+        upto = snap.agg(F.max("batch_id").alias("_upto"))
+        rows = rows.join(F.broadcast(upto), F.col("batch_id") > F.col("_upto")).drop("_upto").unionByName(snap)
     latest = rows.groupBy("dataset_id", "window_start").agg(
-        F.max_by(F.struct("n_answers", "n_participants"), "batch_id").alias("_c")
+        F.max_by(F.struct("n_answers", "n_participants", "batch_id"), "batch_id").alias("_c")
     )
-    return latest.select("dataset_id", "window_start", "_c.n_answers", "_c.n_participants")
+    return latest.select("dataset_id", "window_start", "_c.n_answers", "_c.n_participants", "_c.batch_id")
+
+
+def snapshot_hourly_counts(spark: SparkSession, out_path: str, snapshot_path: str, previous: str | None = None) -> None:
+    """Fold every batch written so far (and an earlier snapshot) into one table.
+
+    Each row keeps the batch it came from, so later reads know which batch
+    folders are newer than the snapshot.
+    """
+    hourly_counts(spark, out_path, previous).write.mode("errorifexists").parquet(snapshot_path)

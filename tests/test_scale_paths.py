@@ -120,6 +120,13 @@ def test_hourly_stream_counts_late_rows(spark):
     ST.start_hourly_counts(spark, f"{src}/*", f"{base}/counts", f"{base}/progress").awaitTermination()
     r = ST.hourly_counts(spark, f"{base}/counts").first()
     assert (r.n_answers, r.n_participants) == (4, 2)
+    # fold the history into a snapshot, add a later batch, read snapshot + newer batch
+    ST.snapshot_hourly_counts(spark, f"{base}/counts", f"{base}/snapshot")
+    more = answers(spark, [("0001", "p9", "s9", "x", "1", hour, hour, True)]).withColumn("answer_id", F.lit(99).cast("bigint"))
+    more.coalesce(1).write.parquet(f"{src}/chunk=0002")
+    ST.start_hourly_counts(spark, f"{src}/*", f"{base}/counts", f"{base}/progress").awaitTermination()
+    r = ST.hourly_counts(spark, f"{base}/counts", f"{base}/snapshot").first()
+    assert (r.n_answers, r.n_participants) == (5, 3)
 
 
 def test_descriptive_plan_has_no_row_udf_or_global_window(spark):
