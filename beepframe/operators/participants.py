@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beepframe.functions.columns import norm
 from beepframe.operators.ranking import rank_within
+from beepframe.operators.skew import salted_join
 
 PARTICIPANT = ["dataset_id", "participant"]
 ATTRIBUTE_COLUMNS = ["age", "gender", "trait"]
@@ -46,8 +47,12 @@ def detect_static_columns(attributes: DataFrame, columns: list[str] = ATTRIBUTE_
 
 
 def attach_static(sessions: DataFrame, static: DataFrame) -> DataFrame:
-    """Every session with each of its participant's static versions (none: nulls)."""
-    return sessions.select(*PARTICIPANT, "session", "sent_at").join(static, PARTICIPANT, "left")
+    """Every session with each of its participant's static versions (none: nulls).
+
+    The join is salted by session, so a participant with a huge number of
+    sessions is spread over many tasks.
+    """
+    return salted_join(sessions.select(*PARTICIPANT, "session", "sent_at"), static, PARTICIPANT, "left", salt_from=["session"])
 
 
 def merge_sources(sources: list[DataFrame]) -> DataFrame:

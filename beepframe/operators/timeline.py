@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beepframe.operators.ranking import rank_within
+from beepframe.operators.skew import salted_join
 
 PARTICIPANT = ["dataset_id", "participant"]
 
@@ -36,7 +37,7 @@ def study_day(sess: DataFrame, skip_nulls: bool = True) -> DataFrame:
     day = F.datediff("_date", "_first") + 1
     if not skip_nulls:
         day = F.when(F.col("_nulls") == 0, day)
-    return s.join(first, PARTICIPANT).withColumn("day", day.cast("int")).drop("_date", "_first", "_nulls")
+    return salted_join(s, first, PARTICIPANT, salt_from=["session"]).withColumn("day", day.cast("int")).drop("_date", "_first", "_nulls")
 
 
 def slot_of(ts: str | Column) -> Column:
@@ -117,7 +118,7 @@ def fixed_schedule(sess: DataFrame, studies: DataFrame) -> DataFrame:
     r = F.col("before") + F.col("beep") - 1
     return (
         p.join(F.broadcast(design.select("dataset_id", "k", "d")), "dataset_id")
-        .join(totals, PARTICIPANT)
+        .transform(lambda d: salted_join(d, totals, PARTICIPANT, salt_from=["session"]))
         .select(
             *PARTICIPANT,
             "session",

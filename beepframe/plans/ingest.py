@@ -111,6 +111,7 @@ def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_co
 
     keyed = latest.withColumn("_h", _row_hash())
     changed = keyed.join(stored(), "answer_id").filter(F.col("_h") != F.col("_stored")).select("dataset_id").distinct()
+    # study ids only: bounded by the number of studies
     changed_ids = [r.dataset_id for r in changed.collect()]
     if changed_ids:
         _rewrite_studies(spark, table_path, latest.filter(F.col("dataset_id").isin(changed_ids)), changed_ids, load_id)

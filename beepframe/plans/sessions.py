@@ -9,6 +9,7 @@ from beepframe.functions.columns import answer_value, norm, whole_number
 from beepframe.operators import answers as A
 from beepframe.operators import timeline as TL
 from beepframe.operators.ranking import rank_within
+from beepframe.operators.skew import salted_join
 from beepframe.sources.tables import Tables
 
 SESSION_KEY = A.SESSION_KEY
@@ -144,8 +145,7 @@ def harmonised_panel(answers: DataFrame) -> DataFrame:
     first = sess.groupBy(*TL.PARTICIPANT).agg(F.min("_date").alias("_first"))
     w = Window.partitionBy(*TL.PARTICIPANT, "_date").orderBy("sent_at", "session")
     indexed = (
-        sess.withColumn("beep", F.row_number().over(w).cast("int"))
-        .join(first, TL.PARTICIPANT)
+        salted_join(sess.withColumn("beep", F.row_number().over(w).cast("int")), first, TL.PARTICIPANT, salt_from=["session"])
         .withColumn("day", (F.datediff("_date", "_first") + 1).cast("int"))
         .select(*SESSION_KEY, "day", "beep", "sent_at")
     )
@@ -249,7 +249,9 @@ def compliance_by_day(spark: SparkSession, root: str) -> DataFrame:
     """
     kept = A.resolve_duplicate_submissions(_sessions(spark, root)).withColumn("_date", F.to_date("sent_at"))
     first = kept.groupBy(*TL.PARTICIPANT).agg(F.min("_date").alias("_first"))
-    days = kept.join(first, TL.PARTICIPANT).withColumn("day", (F.datediff("_date", "_first") + 1).cast("int"))
+    days = salted_join(kept, first, TL.PARTICIPANT, salt_from=["session"]).withColumn(
+        "day", (F.datediff("_date", "_first") + 1).cast("int")
+    )
     return (
         days.groupBy("dataset_id", "day")
         .agg(

@@ -136,3 +136,20 @@ def test_descriptive_plan_has_no_row_udf_or_global_window(spark):
     plan = d.report()._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_salted_join_equals_plain_join(spark):
+    from beepframe.operators.skew import salted_join
+
+    # one participant holds most sessions; one has no match on the small side
+    big = spark.createDataFrame(
+        [("0001", "hot", f"s{i}") for i in range(500)] + [("0001", "cold", "c1"), ("0001", "lone", "l1")],
+        "dataset_id string, participant string, session string",
+    )
+    small = spark.createDataFrame(
+        [("0001", "hot", 1), ("0001", "hot", 2), ("0001", "cold", 3)], "dataset_id string, participant string, v int"
+    )
+    for how in ("inner", "left"):
+        plain = sorted(big.join(small, ["dataset_id", "participant"], how).collect())
+        salted = sorted(salted_join(big, small, ["dataset_id", "participant"], how, salt_from=["session"]).collect())
+        assert salted == plain
