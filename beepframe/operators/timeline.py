@@ -147,14 +147,21 @@ def encode_sorted(participants: DataFrame) -> DataFrame:
 def day_from_anchor(sess: DataFrame, anchors: DataFrame) -> DataFrame:
     """Days from each participant's anchor date (day 0) to each session.
 
-    A full outer match keeps anchored participants without sessions (one row,
-    session and day null) and sessions without an anchor (day null).
+    Sessions keep their row (day null without an anchor), and anchored
+    participants without sessions get one row with session and day null.
+    The sessions side is a salted left join, so a participant with a huge
+    number of sessions is spread over many tasks; the participants without
+    sessions come from an anti-join of the one-row-per-participant tables.
     """
     a = anchors.groupBy(*PARTICIPANT).agg(F.to_date(F.min("anchor_at")).alias("_anchor"))
     s = sess.select(*PARTICIPANT, "session", F.to_date("sent_at").alias("_d"))
-    return s.join(a, PARTICIPANT, "full").select(
+    with_sessions = salted_join(s, a, PARTICIPANT, "left", salt_from=["session"]).select(
         *PARTICIPANT, "session", F.datediff("_d", "_anchor").cast("int").alias("day")
     )
+    without = a.join(s.select(*PARTICIPANT).distinct(), PARTICIPANT, "left_anti").select(
+        *PARTICIPANT, F.lit(None).cast("string").alias("session"), F.lit(None).cast("int").alias("day")
+    )
+    return with_sessions.unionByName(without)
 
 
 def complete_grid(observed: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -232,7 +232,7 @@ def response_latency(spark: SparkSession, root: str) -> DataFrame:
         ((F.unix_micros(F.col("answered").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1e6).alias("seconds"),
     )
     counts = lat.groupBy(*TL.PARTICIPANT).agg(F.count(F.lit(1)).alias("n_answered"), F.avg("seconds").alias("mean_seconds"))
-    ranked = rank_within(lat, TL.PARTICIPANT, ["seconds", "session"], name="_r").join(counts, TL.PARTICIPANT)
+    ranked = salted_join(rank_within(lat, TL.PARTICIPANT, ["seconds", "session"], name="_r"), counts, TL.PARTICIPANT, salt_from=["session"])
     lo = F.floor((F.col("n_answered") + 1) / 2)
     hi = F.ceil((F.col("n_answered") + 1) / 2)
     mid = ranked.groupBy(*TL.PARTICIPANT).agg(
