@@ -172,9 +172,14 @@ def item_inclusion(person: DataFrame, per_study: DataFrame) -> DataFrame:
 
 
 def included(person: DataFrame, inclusion: DataFrame) -> DataFrame:
-    """Per-person rows of included participants of kept items."""
+    """Per-person rows of included participants of kept items.
+
+    Item-level tables (kept items, grand means, per-statistic counts) have
+    one row per item of the coding sheet, so they are broadcast wherever
+    per-person rows meet them.
+    """
     return person.filter(F.col("status") == "included").join(
-        inclusion.select(*ITEM_KEY), ITEM_KEY, "left_semi"
+        F.broadcast(inclusion.select(*ITEM_KEY)), ITEM_KEY, "left_semi"
     )
 
 
@@ -231,7 +236,7 @@ def item_icc(inc: DataFrame) -> DataFrame:
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_gm")
     )
     n = F.col("n").cast("double")
-    parts = inc.join(grand, ITEM_KEY).groupBy(*ITEM_KEY).agg(
+    parts = inc.join(F.broadcast(grand), ITEM_KEY).groupBy(*ITEM_KEY).agg(
         F.count(F.lit(1)).cast("double").alias("k"),
         F.sum(n).alias("N"),
         F.sum(n * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("ssb"),
@@ -280,7 +285,7 @@ def stat_summary(long: DataFrame) -> DataFrame:
         F.max("v").alias("max_v"),
     )
     ranked = rank_within(long, key, ["v", "participant"], name="_r")
-    r = ranked.join(counts.select(*key, "n_values"), key)
+    r = ranked.join(F.broadcast(counts.select(*key, "n_values")), key)
     aggs = []
     for p, tag in ((0.25, "q1"), (0.5, "q2"), (0.75, "q3")):
         pos = 1 + (F.col("n_values") - 1) * F.lit(p)
@@ -376,7 +381,7 @@ def person_dots(persons: DataFrame, inclusion: DataFrame) -> DataFrame:
     collected list never holds more than 150 entries.
     """
     small = inclusion.filter(F.col("n_included") <= MAX_DOTS).select(*ITEM_KEY)
-    rows = persons.join(small, ITEM_KEY, "left_semi")
+    rows = persons.join(F.broadcast(small), ITEM_KEY, "left_semi")
     packed = rows.groupBy(*ITEM_KEY).agg(
         F.sort_array(F.collect_list(F.struct("participant", *STATISTICS))).alias("_d")
     )
