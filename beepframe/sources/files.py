@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from beepframe.functions.columns import answer_value
 from beepframe.operators.ranking import rank_within
+from beepframe.operators.skew import salted_join
 from beepframe.sources import exports
 
 # Default missing tokens of delimited exports.
@@ -90,7 +91,7 @@ def read_corpus(spark: SparkSession, path: str, dataset_ids: DataFrame | None =
         lines = lines.join(F.broadcast(dataset_ids.select("dataset_id").distinct()), "dataset_id", "left_semi")
     header = lines.filter(F.col("line_no") == 1).select("file_name", F.split("line", "\t").alias("_names"))
     data = lines.filter(F.col("line_no") > 1).select("dataset_id", "author", "file_name", "line_no", F.split("line", "\t").alias("_cells"))
-    rows = data.join(header, "file_name")
+    rows = salted_join(data, header, ["file_name"], salt_from=["line_no"])
     idx = F.array_position("_names", "id")
     cells = rows.select(
         "dataset_id",
