@@ -30,6 +30,8 @@ def job(name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, data_root, name, scale):
     root = os.path.join(data_root, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} store")
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         expected = duck(root).execute(f.read()).fetchdf()
     assert_same(job(name)(spark, root), expected)
