@@ -7,7 +7,7 @@ operators so the rules live in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beepframe.functions.columns import answer_value, norm
@@ -28,7 +28,9 @@ def normalised(answers: DataFrame) -> DataFrame:
 def sessions(answers: DataFrame) -> DataFrame:
     """One row per (dataset_id, participant, session).
 
-    ``finished`` is true only when every row of the session says true;
+    ``finished`` is the three-valued AND of the rows' flags: true only when
+    every row says true, false when any row says false, and null when the
+    rest are unreported;
     ``answered`` is the earliest answer time; ``n_rows`` counts distinct
     export rows. The aggregation is keyed by session, so a participant with
     a huge share of the rows is still spread over many tasks.
@@ -36,12 +38,21 @@ def sessions(answers: DataFrame) -> DataFrame:
     a = answers.withColumn("participant", norm("participant"))
     return a.groupBy(*SESSION_KEY).agg(
         F.min("sent_at").alias("sent_at"),
-        F.bool_and(F.coalesce(F.col("finished"), F.lit(False))).alias("finished"),
+        finished_all().alias("finished"),
         F.min("answered_at").alias("answered"),
         F.count_distinct("answer_id").alias("n_rows"),
     )
 
 
+def finished_all() -> Column:
+    """Three-valued AND of the ``finished`` flags of a group's rows."""
+    return (
+        F.when(F.count_if(~F.col("finished")) > 0, F.lit(False))
+        .when(F.count("finished") == F.count(F.lit(1)), F.lit(True))
+        .otherwise(F.lit(None).cast("boolean"))
+    )
+
+
 def _prompt_window() -> Window:
     return Window.partitionBy("dataset_id", "participant", "sent_at")
 

@@ -211,3 +211,11 @@ def test_participant_files_match_by_header_name(spark):
     fixed = {(r.participant, r.item) for r in participant_files(lines, {"How glad?": "How happy?"}).collect()}
     assert ("b", "How happy?") in fixed
     assert {r.participant for r in participant_files(lines, exclude=r"/b\.csv$").collect()} == {"a@x.org"}
+
+
+def test_session_finished_is_three_valued_and(spark):
+    rows = []
+    for session, flags in {"t": [True, True], "f": [True, False], "n": [None, None], "m": [True, None]}.items():
+        rows += [("0001", "p", session, f"i{j}", "1", ts(1 + len(rows)), None, flag) for j, flag in enumerate(flags)]
+    got = {r.session: r.finished for r in sessions_of(spark, rows).collect()}
+    assert got == {"t": True, "f": False, "n": None, "m": None}
