@@ -5,6 +5,8 @@ import os
 import tempfile
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from beepframe.operators import similarity as S
@@ -153,3 +155,19 @@ def test_salted_join_equals_plain_join(spark):
         plain = sorted(big.join(small, ["dataset_id", "participant"], how).collect())
         salted = sorted(salted_join(big, small, ["dataset_id", "participant"], how, salt_from=["session"]).collect())
         assert salted == plain
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 5)), min_size=1, max_size=60),
+    st.integers(1, 9),
+)
+def test_rank_within_matches_brute_force(spark, rows, parts):
+    keyed = [(g, v, f"k{i:03d}") for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(keyed, "g string, v int, k string")
+    got = {r.k: r.rank for r in rank_within(df, ["g"], ["v", "k"], num_partitions=parts).collect()}
+    expect = {}
+    for g in {g for g, _, _ in keyed}:
+        for i, (v, k) in enumerate(sorted((v, k) for gg, v, k in keyed if gg == g)):
+            expect[k] = i + 1
+    assert got == expect
