@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -171,3 +172,23 @@ def test_rank_within_matches_brute_force(spark, rows, parts):
         for i, (v, k) in enumerate(sorted((v, k) for gg, v, k in keyed if gg == g)):
             expect[k] = i + 1
     assert got == expect
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 6), min_size=0, max_size=12), min_size=1, max_size=4))
+def test_quantiles_match_numpy(spark, groups):
+    rows = [("0001", f"item{g}", f"p{i:03d}", "mean", float(v)) for g, vals in enumerate(groups) for i, v in enumerate(vals)]
+    if not rows:
+        return
+    long = spark.createDataFrame(rows, "dataset_id string, item string, participant string, statistic string, v double")
+    got = {r.item: r for r in stats.stat_summary(long).collect()}
+    for g, vals in enumerate(groups):
+        if not vals:
+            continue
+        r = got[f"item{g}"]
+        assert r.n_values == len(vals)
+        if len(vals) < 2:
+            assert r.median is None and r.iqr is None
+        else:
+            q1, q2, q3 = np.percentile(np.array(vals, float), [25, 50, 75])
+            assert r.median == pytest.approx(q2) and r.iqr == pytest.approx(q3 - q1)
