@@ -34,3 +34,13 @@ def test_recode_missing_is_idempotent(spark):
     df = spark.createDataFrame([("NA", float("nan")), ("", 1.0), ("x", None)], "s string, d double")
     once = H.recode_missing(df)
     _same(once, H.recode_missing(once))
+
+
+def test_a_studys_report_does_not_depend_on_other_studies(spark, data_root):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    everything = stats.Descriptives(t.answers, t.coding_sheet, materialize=False).report()
+    study = everything.select("dataset_id").orderBy("dataset_id").first().dataset_id
+    alone = stats.Descriptives(t.answers.filter(F.col("dataset_id") == study), t.coding_sheet, materialize=False).report()
+    _same(everything.filter(F.col("dataset_id") == study), alone)

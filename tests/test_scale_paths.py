@@ -192,3 +192,19 @@ def test_quantiles_match_numpy(spark, groups):
         else:
             q1, q2, q3 = np.percentile(np.array(vals, float), [25, 50, 75])
             assert r.median == pytest.approx(q2) and r.iqr == pytest.approx(q3 - q1)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 40)), min_size=1, max_size=80),
+    st.lists(st.tuples(st.sampled_from(["a", "b", "d"]), st.integers(0, 3)), min_size=0, max_size=6),
+    st.sampled_from(["inner", "left"]),
+)
+def test_salted_join_matches_plain_join(spark, big_rows, small_rows, how):
+    from beepframe.operators.skew import salted_join
+
+    big = spark.createDataFrame([(k, f"s{i}", v) for i, (k, v) in enumerate(big_rows)], "k string, session string, v int")
+    small = spark.createDataFrame(small_rows, "k string, w int") if small_rows else spark.createDataFrame([], "k string, w int")
+    plain = sorted(big.join(small, ["k"], how).collect())
+    salted = sorted(salted_join(big, small, ["k"], how, salt_from=["session"], salts=5).collect())
+    assert salted == plain
