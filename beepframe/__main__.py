@@ -20,6 +20,7 @@ from beepframe.session import build_session
 
 
 def store_jobs() -> dict:
+    """Every ``job(spark, root) -> DataFrame`` of the plans modules, by name."""
     jobs = {}
     for mod in pkgutil.iter_modules(beepframe.plans.__path__):
         m = importlib.import_module(f"beepframe.plans.{mod.name}")
@@ -38,6 +39,7 @@ def store_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m beepframe", description="Run a store job and write its result.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="store folder holding the Parquet tables")

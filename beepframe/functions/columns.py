@@ -26,6 +26,7 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -76,10 +77,12 @@ def round4(c: str | Column) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
+    """Null, or only blanks."""
     return col(c).isNull() | (F.trim(col(c)) == "")
 
 
 def finite(c: str | Column) -> Column:
+    """Not null, not NaN and not infinite."""
     x = col(c)
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 

@@ -28,6 +28,7 @@ _OTHER = re.compile(r"[^a-z0-9]+")
 
 
 def to_ascii(text: str) -> str:
+    """Letters transliterated to ASCII; other non-ASCII characters dropped."""
     text = "".join(EXTRA_LETTERS.get(ch, ch) for ch in text)
     decomposed = unicodedata.normalize("NFKD", text)
     return decomposed.encode("ascii", "ignore").decode("ascii")
@@ -70,8 +71,10 @@ def clean_names(df: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def clean_name_udf(names: pd.Series) -> pd.Series:
+    """Arrow-batched name cleaning of a text column."""
     return names.map(clean_name)
 
 
 def cleaned(c: str | Column) -> Column:
+    """The cleaned form of a column of names."""
     return clean_name_udf(F.col(c) if isinstance(c, str) else c)

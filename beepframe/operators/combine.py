@@ -78,6 +78,7 @@ def stack(tables: list[DataFrame], source_col: str | None = None, sources: list[
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct rows over all or some columns."""
     return (df.select(*columns) if columns else df).distinct()
 
 

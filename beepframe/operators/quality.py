@@ -169,6 +169,7 @@ AUDIT_LABELS = ["female", "male", "diverse", None]
 
 
 def recode_gender(c: str = "gender"):
+    """The gender label of a raw code, or null for any other code."""
     return F.try_element_at(F.create_map(*[F.lit(x) for kv in GENDER_LABELS.items() for x in kv]), F.col(c))
 
 

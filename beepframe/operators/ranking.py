@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    """Join condition matching the given columns, nulls equal to nulls."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 

@@ -184,6 +184,7 @@ def included(person: DataFrame, inclusion: DataFrame) -> DataFrame:
 
 
 def scale_range(inc: DataFrame) -> DataFrame:
+    """Smallest and largest value of each kept item's included participants."""
     return inc.groupBy(*ITEM_KEY).agg(
         F.min("lo").alias("scale_min"), F.max("hi").alias("scale_max")
     )

@@ -40,6 +40,7 @@ def item_text(sheet: DataFrame) -> DataFrame:
 
 
 def labelled_rows(coding_sheet: DataFrame) -> DataFrame:
+    """Coding-sheet rows with a construct, labelled by its first term."""
     return (
         item_text(coding_sheet.filter(~is_blank("construct")))
         .withColumn("label_text", first_term())
@@ -66,6 +67,7 @@ def fit(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The predicted construct term of each row."""
     return model.transform(item_text(rows)).drop("_text", "_words", "_terms", "_tf", "rawPrediction", "probability", "prediction")
 
 

@@ -18,6 +18,7 @@ PERSON_KEY = stats.PERSON_KEY
 
 
 def descriptives(spark: SparkSession, root: str) -> stats.Descriptives:
+    """The descriptive run over a store: answers and coding sheet."""
     t = Tables(spark, root)
     return stats.Descriptives(t.answers, t.coding_sheet)
 

@@ -171,6 +171,7 @@ def drop_sparse_prompts(spark: SparkSession, root: str, max_missing: int = 4) ->
 
 
 def daily_items(coding_sheet: DataFrame) -> DataFrame:
+    """Items the coding sheet marks as end-of-day (daily or daily diary)."""
     return (
         coding_sheet.filter(norm("assessment_type").isin("daily", "daily diary"))
         .select("dataset_id", norm("name").alias("item"))

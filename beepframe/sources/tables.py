@@ -128,6 +128,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a named table in a store folder."""
     return os.path.join(root, f"{name}.parquet")
 
 
