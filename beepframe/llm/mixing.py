@@ -109,12 +109,12 @@ def repeat_mixed(docs: DataFrame) -> DataFrame:
 
     The document on a source's threshold is rounded to the nearest whole copy.
     Documents without words carry nothing to weigh and stay once. Rows that
-    share a doc_id must be told apart before.
+    share a doc_id are repeated equally often.
     """
     taken = mix(docs).select(
         F.col("doc_id").alias("_id"),
         F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"),
-    )
+    ).dropDuplicates(["_id"])
     return (
         docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))

@@ -224,6 +224,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
+    A column ``n_chars`` follows the new text.
+
     Where spans overlap, the first one's mask covers both. Null texts stay null.
     """
     text = F.col("text")
@@ -238,4 +240,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", begin, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
     spanned = docs.withColumn("_spans", accepted(candidates(text), weights))
-    return spanned.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text)).select(*docs.columns)
+    new = spanned.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new = new.withColumn("n_chars", F.when(F.size("_spans") > 0, length).otherwise(F.col("n_chars")))
+    return new.select(*docs.columns)
