@@ -59,11 +59,11 @@ def _directions(vocabulary: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(7)).standard_normal((vocabulary, DIMENSIONS)).astype(np.float32)
 
 
-def curve_key(ids: np.ndarray, directions: np.ndarray) -> int:
-    """The Hilbert key of a document's mean projected token."""
-    mean = np.bincount(ids, minlength=len(directions))[None, :].astype(np.float32) @ directions if len(ids) > 20_000 else directions[ids].sum(0)[None, :]
-    point = np.clip(mean / max(1, len(ids)) * 1.5 + 0.5, 0, 1)
-    return int(hilbert_key((point * ((1 << BITS) - 1)).astype(np.int64))[0])
+def curve_keys(documents: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
+    """The Hilbert keys of documents' mean projected tokens; a document without tokens lies in the middle."""
+    means = np.array([directions.take(ids, 0).sum(0) / max(1, len(ids)) for ids in documents], np.float64).reshape(-1, DIMENSIONS)
+    points = np.clip(means * 1.5 + 0.5, 0, 1) * ((1 << BITS) - 1)
+    return hilbert_key(points.astype(np.int64))
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024) -> DataFrame:
@@ -87,7 +87,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024) -
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
-                    pa.array([curve_key(i[:-1], directions) for i in ids], pa.int64()),
+                    pa.array(curve_keys([i[:-1] for i in ids], directions)),
                     pa.array([len(i) for i in ids], pa.int64()),
                     binary_column(raw),
                 ],

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 
@@ -50,6 +51,7 @@ class WordEncoder:
         self.letters = _byte_letters()
         self.merge = self._merger()
         self.known: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
 
     def _merger(self):
         """The library's merge step for one piece, or an equal faster one.
@@ -83,29 +85,35 @@ class WordEncoder:
                 known[p] = self.merge(p.encode())
         return b"".join(map(known.__getitem__, parts))
 
-    def _words(self, text: str) -> list[str]:
-        if not self.lowers:
-            first, *rest = _INNER_SPACE.split(text)
-            return [first, *[" " + w for w in rest]]
-        try:
-            text.encode("latin-1")
-            text = text.lower()
-        except UnicodeEncodeError:
-            pass  # other scripts have lower-casing rules of their own
-        return text.replace("\n", " ").split(" ")
+    def _inner(self, word: str) -> bytes:
+        """The ids of a word and the single white space before it."""
+        return self._word(word if word[0] == "\n" else " " + word)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, as bytes of ``dtype``."""
-        words, known = self._words(text), self.known
+    def _joined(self, words: list[str], known: dict[str, bytes], make: Callable[[str], bytes]) -> bytes:
         new = set(words).difference(known)
         if new:
             if len(known) > self.most_words:
                 known.clear()
                 new = set(words)
             for w in new:
-                known[w] = self._word(w)
+                known[w] = make(w)
         return b"".join(map(known.__getitem__, words))
 
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text, as bytes of ``dtype``."""
+        if self.lowers:  # white space is dropped
+            try:
+                text.encode("latin-1")
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass  # other scripts have lower-casing rules of their own
+            return self._joined(text.replace("\n", " ").split(" "), self.known, self._word)
+        if len(text.split()) == text.count(" ") + text.count("\n") + 1:  # words are one blank or line end apart
+            first, *rest = text.replace("\n", " \n").split(" ")
+            return self._word(first) + self._joined(rest, self.inner, self._inner)
+        first, *rest = _INNER_SPACE.split(text)
+        return self._joined([first, *[" " + w for w in rest]], self.known, self._word)
+
 
 def encoder(path: str) -> WordEncoder:
     """This worker's encoder for a tokenizer file."""
