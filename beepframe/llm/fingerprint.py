@@ -149,7 +149,7 @@ def beside_next(docs: DataFrame, spread: int = 4) -> DataFrame:
     spark = docs.sparkSession
     n = shuffle_partitions(spark) * spread
     cuts = sorted(set(docs.approxQuantile("_order", [i / n for i in range(1, n)], 0.1 / n)))
-    splits = [-float("inf"), *cuts, float("inf")]
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_order", outputCol="_slice").transform(docs)
     tops = sorted(placed.groupBy("_slice").agg(F.max("_order").alias("top")).collect())
     if not tops:

@@ -115,8 +115,9 @@ def repeat_mixed(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"),
         F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"),
     ).dropDuplicates(["_id"])
+    whole = docs.select(F.col("doc_id").alias("_key"), F.struct("*").alias("_doc"))
     return (
-        docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-        .select(*docs.columns)
+        whole.join(taken, F.col("_key").eqNullSafe(F.col("_id")))
+        .select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+        .select("_doc.*")
     )

@@ -101,12 +101,12 @@ def _judge(text: Column, kind: int, by_form: bool) -> Callable[[Column], Column]
         after = F.substring(text, span["stop"] + 1, F.lit(AFTER))
         cue = F.when(before.rlike(OTHER_NUMBERS), 0).when(before.rlike(CUES[kind]), 1).otherwise(-1)
         apart = ~before.rlike(r"[\p{L}\p{N}=_/#\"'-]$") & ~after.rlike(r"^([\p{L}\p{N}=_/\"'-]|\.[\p{L}\p{N}])")
-        strict = _strict(kind, span["found"]) if by_form else F.lit(False)
+        strict = _strict(kind, span["found"]).cast("int") if by_form else F.lit(-1)
         return F.struct(
             span["start"].alias("start"),
             F.lit(kind).alias("kind"),
             span["stop"].alias("stop"),
-            strict.cast("int").alias("strict"),
+            strict.alias("strict"),
             cue.alias("cue"),
             apart.cast("int").alias("context"),
             _plausible(kind, span["found"]).cast("int").alias("plausible"),
@@ -181,7 +181,10 @@ def train(found: DataFrame) -> list[float]:
 
 
 def accepted(found: Column, weights: list[float]) -> Column:
-    """The candidates that are personal data: all strict ones, and those the classifier accepts."""
+    """The candidates that are personal data: all strict ones, and those of other forms that the classifier accepts.
+
+    A number that fails the check digit, range or length of its kind is none.
+    """
 
     def belief(s: Column) -> Column:
         kinds = F.element_at(F.array(F.lit(0.0), *[F.lit(w) for w in weights[1 : len(KINDS)]]), s["kind"] + 1)
@@ -190,7 +193,7 @@ def accepted(found: Column, weights: list[float]) -> Column:
 
     strict = F.filter(found, lambda s: s["strict"] == 1)
     free = lambda s: ~F.exists(strict, lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
-    return F.filter(found, lambda s: (s["strict"] == 1) | ((belief(s) >= 0) & free(s)))
+    return F.filter(found, lambda s: (s["strict"] == 1) | ((s["strict"] == -1) & (belief(s) >= 0) & free(s)))
 
 
 def _listed(spans: Column) -> Column:
@@ -228,9 +231,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the first one's mask covers both. Null texts stay null.
     """
-    text = F.col("text")
-    weights = train(docs.select(candidates(text).alias("candidates")))
+    weights = train(docs.select(candidates(F.col("text")).alias("candidates")))
     marks = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
+    spanned = docs.select(F.struct("*").alias("doc"), accepted(candidates(F.col("text")), weights).alias("spans"))
+    text = F.col("doc")["text"]
 
     def step(done: Column, s: Column) -> Column:
         fresh = s["start"] >= done["at"]
@@ -238,10 +242,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.when(fresh, F.concat(done["out"], piece)).otherwise(done["out"]).alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_spans", begin, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-    spanned = docs.withColumn("_spans", accepted(candidates(text), weights))
-    new = spanned.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        new = new.withColumn("n_chars", F.when(F.size("_spans") > 0, length).otherwise(F.col("n_chars")))
-    return new.select(*docs.columns)
+    masked = F.aggregate("spans", begin, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+    hit = F.size("spans") > 0
+    columns = {c: F.col("doc")[c] for c in docs.columns}
+    new = spanned.withColumn("masked", F.when(hit, masked).otherwise(text))
+    columns["text"] = F.col("masked")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(hit, F.length("masked").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return new.select(*[value.alias(c) for c, value in columns.items()])

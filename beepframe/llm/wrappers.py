@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +50,22 @@ _NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 
 @dataclass
 class Part:
-    """An element of a wrapper. ``text`` is a slot's text while all pages agree on it, else None."""
+    """An element of a wrapper. A slot knows the texts (by hash) that all its pages have, and whether they have others."""
 
     name: str
     slot: bool = False
-    text: str | None = None
+    common: frozenset[int] = frozenset()
+    varied: bool = False
     pages: int = 1
     optional: bool = False
     repeated: bool = False
     parts: list[Part] = field(default_factory=list)
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace"))
+
+
 def _name(tag: str, attributes: str) -> str:
     """An element's name with its class, id and role; numbers in them don't count."""
     named = " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes)).lower() if attributes else ""
@@ -78,7 +84,7 @@ def read_page(page: str) -> tuple[Part, list[tuple[str, str]]]:
     def end_block() -> None:
         if text and (whole := " ".join(entities.unescape("".join(text)).split())):
             name = f"{tag}#"
-            open_[-1].parts.append(Part(name, slot=True, text=whole))
+            open_[-1].parts.append(Part(name, slot=True, common=frozenset([_hash(whole)])))
             blocks.append((">".join([*(p.name for p in open_[1:]), name]), whole))
         text.clear()
 
@@ -122,7 +128,7 @@ def fold(part: Part) -> Part:
     kept: list[Part] = []
     for p in map(fold, part.parts):
         if kept and kept[-1].name == p.name:
-            kept[-1] = align(kept[-1], p, pages=kept[-1].pages)
+            kept[-1] = align(kept[-1], p, same_page=True)
             kept[-1].repeated = True
         else:
             kept.append(p)
@@ -130,16 +136,19 @@ def fold(part: Part) -> Part:
     return part
 
 
-def align(a: Part, b: Part, pages: int | None = None) -> Part:
+def align(a: Part, b: Part, same_page: bool = False) -> Part:
     """The wrapper that matches what either of two wrappers with the same name matches."""
-    out = Part(a.name, a.slot, a.text if a.text == b.text else None, pages or a.pages + b.pages, a.optional or b.optional, a.repeated or b.repeated)
+    common = a.common | b.common if same_page else a.common & b.common
+    varied = a.varied or b.varied or not same_page and a.common != b.common
+    pages = a.pages if same_page else a.pages + b.pages
+    out = Part(a.name, a.slot, common, varied, pages, a.optional or b.optional, a.repeated or b.repeated)
     x, y = [p.name for p in a.parts], [p.name for p in b.parts]
     if x == y:
-        out.parts = [align(p, q, pages) for p, q in zip(a.parts, b.parts)]
+        out.parts = [align(p, q, same_page) for p, q in zip(a.parts, b.parts)]
         return out
     for kind, i, i_end, j, j_end in SequenceMatcher(None, x, y, autojunk=False).get_opcodes():
         if kind == "equal":
-            out.parts += [align(p, q, pages) for p, q in zip(a.parts[i:i_end], b.parts[j:j_end])]
+            out.parts += [align(p, q, same_page) for p, q in zip(a.parts[i:i_end], b.parts[j:j_end])]
         else:
             for p in [*a.parts[i:i_end], *b.parts[j:j_end]]:
                 p.optional = True
@@ -148,17 +157,18 @@ def align(a: Part, b: Part, pages: int | None = None) -> Part:
 
 
 def expression(part: Part) -> str:
-    """The wrapper as text: ``?`` marks optional parts, ``+`` repeated ones and ``*`` both."""
-    inner = json.dumps(part.text) if part.text is not None else "TEXT" if part.slot else " ".join(map(expression, part.parts))
+    """The wrapper as text: ``?`` marks optional parts, ``+`` repeated ones and ``*`` both; SAME is text that never varies."""
+    inner = ("TEXT" if part.varied else "SAME") if part.slot else " ".join(map(expression, part.parts))
     return f"<{part.name}>({inner})" + ("*" if part.optional and part.repeated else "?" if part.optional else "+" if part.repeated else "")
 
 
 def _pack(part: Part) -> list:
-    return [part.name, part.slot, part.text, part.pages, part.optional, part.repeated, [_pack(p) for p in part.parts]]
+    return [part.name, part.slot, sorted(part.common), part.varied, part.pages, part.optional, part.repeated, [_pack(p) for p in part.parts]]
 
 
 def _unpack(packed: list) -> Part:
-    return Part(*packed[:6], [_unpack(p) for p in packed[6]])
+    name, slot, common, *rest, parts = packed
+    return Part(name, slot, frozenset(common), *rest, [_unpack(p) for p in parts])
 
 
 def _words(name: str) -> set[str]:
@@ -173,7 +183,7 @@ def _main(name: str) -> bool:
     return name.split(" ")[0] in ("article", "main") or bool(_words(name) & MAIN_WORDS)
 
 
-def rules(wrapper: Part) -> dict[str, list[str] | None]:
+def rules(wrapper: Part) -> dict[str, list[int]]:
     """The places that hold article text, each with the template's own texts there.
 
     Those are the places inside the article element, or in all of the page
@@ -190,18 +200,18 @@ def rules(wrapper: Part) -> dict[str, list[str] | None]:
 
     walk(wrapper, [], False)
     chosen = [p for p in places if p[1]] or places
-    varied = any(p.text is None for _, _, p in chosen)
-    kept: dict[str, list[str]] = {}
+    varied = any(p.varied for _, _, p in chosen)
+    kept: dict[str, list[int]] = {}
     for place, _, p in chosen:
         own = kept.setdefault(place, [])
-        if varied and p.text is not None and p.pages >= TEMPLATE_PAGES:
-            own.append(p.text)
+        if varied and not p.optional and p.pages >= TEMPLATE_PAGES:
+            own.extend(p.common)
     return kept
 
 
-def extract(page: str, kept: dict[str, list[str]]) -> str:
+def extract(page: str, kept: dict[str, list[int]]) -> str:
     """A page's article text by its host's rules, one line per block."""
-    return "\n".join(text for place, text in read_page(page)[1] if place in kept and text not in kept[place])
+    return "\n".join(text for place, text in read_page(page)[1] if place in kept and not (kept[place] and _hash(text) in kept[place]))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -237,11 +247,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     names no host share one wrapper. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
     def rule_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"host": batch["host"], "rules": [json.dumps(rules(_unpack(json.loads(w)))) for w in batch["wrapper"]]})
+            yield pd.DataFrame({"host": batch["host"].tolist(), "rules": [json.dumps(rules(_unpack(json.loads(w)))) for w in batch["wrapper"]]})
 
     ruled = checkpointed(infer_wrappers(pages).mapInPandas(rule_of, "host string, rules string"), "page-rules")
 
@@ -252,7 +262,8 @@ def main_text(pages: DataFrame) -> DataFrame:
                 if r not in read:
                     read[r] = json.loads(r)
             texts = [extract(page, read[r]) for page, r in zip(batch["html"], batch["rules"])]
-            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
+            ids = pd.array(batch["page_id"].tolist(), "Int64")
+            yield pd.DataFrame({"page_id": ids, "url": batch["url"].tolist(), "text": texts, "n_chars": [len(t) for t in texts]})
             if len(read) > 10_000:
                 read.clear()
 
