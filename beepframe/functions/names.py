@@ -7,6 +7,7 @@ as rows it runs inside an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
 
@@ -28,10 +29,24 @@ _OTHER = re.compile(r"[^a-z0-9]+")
 
 
 def to_ascii(text: str) -> str:
-    """Letters transliterated to ASCII; other non-ASCII characters dropped."""
+    """Letters transliterated to ASCII; accents dropped, other non-ASCII characters blank."""
     text = "".join(EXTRA_LETTERS.get(ch, ch) for ch in text)
-    decomposed = unicodedata.normalize("NFKD", text)
-    return decomposed.encode("ascii", "ignore").decode("ascii")
+    return "".join(map(_ascii_char, unicodedata.normalize("NFKD", text)))
+
+
+def _ascii_char(ch: str) -> str:
+    """A character's ASCII spelling: letters of other scripts by their Unicode name (``б`` is ``be``)."""
+    if ch.isascii():
+        return ch
+    kind = unicodedata.category(ch)
+    if kind[0] == "M":
+        return ""
+    if kind[0] == "N":
+        return f"{unicodedata.numeric(ch):g}"
+    if kind[0] != "L":
+        return " "
+    _, letter, spelled = unicodedata.name(ch, "").partition(" LETTER ")
+    return re.sub("[^a-z]", "", spelled.lower()) if letter else f"u{ord(ch):x}"
 
 
 def clean_name(name: str | None) -> str | None:
@@ -50,17 +65,17 @@ def clean_name(name: str | None) -> str | None:
 
 
 def unique_names(names: list[str | None]) -> list[str | None]:
-    """Clean each name and suffix repeats with _2, _3 by position."""
-    seen: dict[str, int] = {}
+    """Clean each name and suffix repeats with _2, _3 by position, skipping suffixed names already taken."""
+    taken: set[str] = set()
     out = []
     for n in names:
         c = clean_name(n)
         if c is None:
             out.append(None)
             continue
-        k = seen.get(c, 0) + 1
-        seen[c] = k
-        out.append(c if k == 1 else f"{c}_{k}")
+        unique = c if c not in taken else next(n for k in itertools.count(2) if (n := f"{c}_{k}") not in taken)
+        taken.add(unique)
+        out.append(unique)
     return out
 
 
@@ -75,6 +90,12 @@ def clean_name_udf(names: pd.Series) -> pd.Series:
     return names.map(clean_name)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def unique_names_udf(headers: pd.Series) -> pd.Series:
+    """Arrow-batched ``unique_names`` of a column of headers."""
+    return headers.map(lambda names: unique_names(list(names)))
+
+
 def cleaned(c: str | Column) -> Column:
     """The cleaned form of a column of names."""
     return clean_name_udf(F.col(c) if isinstance(c, str) else c)

@@ -5,8 +5,9 @@ whole group inside one task. When one study (or one test device) holds a
 large share of all rows, that task becomes the job. ``rank_within`` instead
 range-partitions the rows on (group, order) so a large group is cut into
 many tasks, numbers rows locally after a sort, and adds the row counts of
-the earlier slices of the same group. The only per-group table is one row
-per (group, slice), which is tiny.
+the earlier slices of the same group. The sliced rows are stored once: slices
+computed twice could be cut at different bounds. The only per-group table is
+one row per (group, slice), which is tiny.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beepframe.session import checkpointed
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Join condition matching the given columns, nulls equal to nulls."""
@@ -48,6 +51,7 @@ def rank_within(
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
+    pos = checkpointed(pos, "ranked")
     slices = pos.groupBy(*group_cols, "_slice").agg(
         F.min("_mono").alias("_start"), F.count(F.lit(1)).alias("_n")
     )

@@ -234,15 +234,12 @@ def approximate_neighbours(
     probes: int | None = None,
     clusters: int | None = None,
     chunk_rows: int = BLOCK_ROWS,
-    exact_below: int = 2 * BLOCK_ROWS,
     homes: int = 2,
     seed: int = 7,
 ) -> DataFrame:
     """Top-k neighbours scored only against the items of the nearest clusters.
 
-    A catalog of at most ``exact_below`` items is searched exactly: scoring it
-    takes one or two block tasks, less than fitting clusters. Larger catalogs
-    use an inverted file: spherical k-means (cosine distance) groups the items;
+    An inverted file: spherical k-means (cosine distance) groups the items;
     each item is a candidate in its ``homes`` nearest clusters and a query of
     its ``probes`` nearest clusters, and a pair found twice counts once.
     Clusters larger than ``chunk_rows`` are cut into chunks, so an unbalanced
@@ -250,10 +247,10 @@ def approximate_neighbours(
     about n^2 * probes * homes / clusters.
     """
     n = vectors.count()
-    if n <= exact_below:
+    if not n:  # nothing to group
         return exact_neighbours(vectors, k)
     c = clusters or max(1, int(math.sqrt(n)))
-    p = min(c, probes or max(3, math.ceil(0.05 * c)))
+    p = min(c, probes or max(6, math.ceil(0.05 * c)))
     h = min(c, homes)
     v = vectors.select(*ITEM, "embedding").withColumn("features", array_to_vector("embedding"))
     model = KMeans(k=c, seed=seed, distanceMeasure="cosine", maxIter=20, featuresCol="features").fit(v)

@@ -8,6 +8,8 @@ rerun after a failure converges to the same table.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from beepframe.sources.tables import ANSWERS, Tables
 
 # Files per study partition written by one job; spreads a large study over tasks.
 FILES_PER_STUDY = 16
+# Merges that a whole history of daily loads is cut into.
+RUNS = 3
 
 
 def split_known(answers: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +89,9 @@ def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_co
       files become visible only when it commits);
     - only studies where a stored answer_id arrives with different values
       are rewritten: their merged partitions are first written in full to a
-      staging folder named after ``load_id`` and then copied over the table,
-      so a failed copy is repeated from the complete staged result.
+      staging folder named after ``load_id`` and then copied over the table.
+      A merge that finds an uncopied stage of its load finishes that copy
+      first; a copied stage is never used again.
 
     Merging a load a second time finds nothing new and nothing changed, and
     running a merge again after a failure finishes it without duplicates.
@@ -99,6 +104,10 @@ def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_co
     if not exists(spark, table_path):
         write_partitioned(latest, table_path)
         return
+    stage = _next_stage(spark, table_path, load_id)
+    if exists(spark, f"{stage}/_STAGED"):
+        _copy_stage(spark, stage, table_path)
+        stage = _next_stage(spark, table_path, load_id)
     touched = F.broadcast(latest.select("dataset_id").distinct())
 
     def stored() -> DataFrame:
@@ -114,27 +123,34 @@ def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_co
     # study ids only: bounded by the number of studies
     changed_ids = [r.dataset_id for r in changed.collect()]
     if changed_ids:
-        _rewrite_studies(spark, table_path, latest.filter(F.col("dataset_id").isin(changed_ids)), changed_ids, load_id)
+        _rewrite_studies(spark, table_path, latest.filter(F.col("dataset_id").isin(changed_ids)), changed_ids, stage)
     fresh = latest.join(stored().select("answer_id"), "answer_id", "left_anti")
     fresh.select(*ANSWERS.fieldNames()).repartition("dataset_id", F.pmod(F.xxhash64("answer_id"), F.lit(FILES_PER_STUDY))).write.mode(
         "append"
     ).partitionBy("dataset_id").parquet(table_path)
 
 
-def _rewrite_studies(spark: SparkSession, table_path: str, latest: DataFrame, studies: list[str], load_id: str) -> None:
+def _rewrite_studies(spark: SparkSession, table_path: str, latest: DataFrame, studies: list[str], stage: str) -> None:
     """Replace the partitions of ``studies`` with stored rows updated by ``latest``."""
-    stage = f"{table_path.rstrip('/')}_staging/{load_id}"
-    done = f"{stage}/_STAGED"
-    made_here = False
-    if not exists(spark, done):
-        current = read_answer_table(spark, table_path).filter(F.col("dataset_id").isin(studies))
-        merged = current.join(latest.select("answer_id"), "answer_id", "left_anti").unionByName(latest)
-        write_partitioned(merged, stage)
-        touch(spark, done)
-        made_here = True
+    current = read_answer_table(spark, table_path).filter(F.col("dataset_id").isin(studies))
+    merged = current.join(latest.select("answer_id"), "answer_id", "left_anti").unionByName(latest)
+    write_partitioned(merged, stage)
+    touch(spark, f"{stage}/_STAGED")
+    _copy_stage(spark, stage, table_path)
+    remove_tree(spark, stage)
+
+
+def _next_stage(spark: SparkSession, table_path: str, load_id: str) -> str:
+    """The load's stage that is complete but not copied, else a folder that doesn't exist yet."""
+    for n in itertools.count():
+        stage = f"{table_path.rstrip('/')}_staging/{load_id}-{n}"
+        if not exists(spark, stage) or exists(spark, f"{stage}/_STAGED") and not exists(spark, f"{stage}/_COPIED"):
+            return stage
+
+
+def _copy_stage(spark: SparkSession, stage: str, table_path: str) -> None:
     write_partitioned(read_answer_table(spark, stage), table_path)
-    if made_here:
-        remove_tree(spark, stage)
+    touch(spark, f"{stage}/_COPIED")
 
 
 def utc_date(c: str):
@@ -143,13 +159,17 @@ def utc_date(c: str):
 
 
 def merge_answers_into_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the daily loads (UTC date of loaded_at) into an empty answer table.
+    """Merge the daily loads (UTC date of loaded_at) into a new answer table, in date order.
 
-    All loads go through one upsert in load order; the stored table then
-    holds one row per distinct answer_id.
+    Neighbouring days go through one merge, ``RUNS`` in all, which gives the
+    same table as merging every day alone; the table then holds one row per
+    distinct answer_id.
     """
-    t = Tables(spark, root)
-    loads = t.answers.withColumn("_load", utc_date("loaded_at"))
+    loads = Tables(spark, root).answers.withColumn("_load", utc_date("loaded_at"))
+    day = F.unix_date("_load").cast("double")
+    edges = loads.select(day.alias("d")).approxQuantile("d", [i / RUNS for i in range(1, RUNS)], 0.01)
+    bounds = [-float("inf"), *sorted(set(edges)), float("inf")]
     path = work_dir(spark, "answer-table")
-    merge_loads(spark, path, loads, "_load", "all-loads")
+    for n, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        merge_loads(spark, path, loads.filter((day > low) & (day <= high)), "_load", f"run-{n}")
     return read_answer_table(spark, path)

@@ -85,7 +85,7 @@ def read_corpus(spark: SparkSession, path: str, dataset_ids: DataFrame | None =
         "_base", F.regexp_extract(F.url_decode("file_name"), r"([^/]+)_ts\.tsv$", 1)
     )
     lines = lines.withColumn("dataset_id", F.substring_index("_base", "_", 1)).withColumn(
-        "author", F.substring("_base", F.length(F.substring_index("_base", "_", 1)) + 2, 1 << 16)
+        "author", F.substring("_base", F.length(F.substring_index("_base", "_", 1)) + 2, F.length("_base"))
     )
     if dataset_ids is not None:
         lines = lines.join(F.broadcast(dataset_ids.select("dataset_id").distinct()), "dataset_id", "left_semi")

@@ -1,17 +1,17 @@
 """Continuous ingestion of answers and live hourly counts.
 
-Both jobs read a folder that receives answer files in load order. Export
-copies share answer_id and every column, loaded_at included, so they reach
-the stream together; de-duplication therefore keeps each answer_id only for
-a bounded window of load time (``dropDuplicatesWithinWatermark``) instead of
-remembering every id forever. Progress and state live in the checkpoint
-folder, so a stopped job resumes where it stopped.
+Both jobs read a folder that receives answer files, in any order: a re-sent
+or backfilled file may be years late. The stream therefore remembers every
+answer_id it has passed on and never drops a row for its age. That state is
+one id per answer, spread over the shuffle partitions; on large stores keep it
+in RocksDB (``spark.sql.streaming.stateStore.providerClass``). Progress and
+state live in the checkpoint folder, so a stopped job resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,14 +19,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from beepframe.functions.columns import norm
 from beepframe.sources.tables import ANSWERS
 
-# How long after a row's load time a copy of it can still arrive.
-COPY_WINDOW = "1 day"
-
 
 def answer_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Answers arriving as Parquet files, each export row once."""
     src = spark.readStream.schema(ANSWERS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    return src.withWatermark("loaded_at", COPY_WINDOW).dropDuplicatesWithinWatermark(["answer_id"])
+    return src.dropDuplicates(["answer_id"])
 
 
 def start_answer_ingest(
@@ -61,6 +58,11 @@ def start_answer_ingest(
 HOURLY_SCHEMA = "dataset_id string, window_start timestamp_ntz, n_answers bigint, n_participants bigint"
 
 
+def _hour(c: str) -> Column:
+    """The hour of a wall-clock time, whatever the session time zone."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def _update_hour(key, batches, state: GroupState):
     """Running totals of one (study, hour): answers so far and the participant set."""
     if state.exists:
@@ -88,7 +90,7 @@ def start_hourly_counts(
     the newest version of each hour.
     """
     rows = answer_stream(spark, source).filter(F.col("answered_at").isNotNull()).select(
-        "dataset_id", F.date_trunc("hour", "answered_at").alias("window_start"), norm("participant").alias("participant")
+        "dataset_id", _hour("answered_at").alias("window_start"), norm("participant").alias("participant")
     )
     counts = rows.groupBy("dataset_id", "window_start").applyInPandasWithState(
         _update_hour,

@@ -21,15 +21,14 @@ def root(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.mark.parametrize("scale,exact_below", [("sf0.01", 2 * S.BLOCK_ROWS), ("sf0.1", 0)])
-def test_approximate_neighbours_recall(spark, data_root, scale, exact_below):
-    # exact_below=0 forces the clustered search even on a small catalog
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_approximate_neighbours_recall(spark, data_root, scale):
     t = Tables(spark, os.path.join(data_root, scale))
     vec = S.item_vectors(S.item_texts(t.metadata_docs), t.embedding_cache).cache()
     exact, approx = defaultdict(set), defaultdict(set)
     for r in S.exact_neighbours(vec).collect():
         exact[(r.dataset_id, r.variable_name)].add((r.neighbor_dataset_id, r.neighbor_variable_name))
-    for r in S.approximate_neighbours(vec, exact_below=exact_below).collect():
+    for r in S.approximate_neighbours(vec).collect():
         assert r.neighbor_dataset_id != r.dataset_id
         approx[(r.dataset_id, r.variable_name)].add((r.neighbor_dataset_id, r.neighbor_variable_name))
     items = [k for k in exact if exact[k]]
