@@ -227,7 +227,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"]):
                 new = fold(read_page(page)[0])
                 found[host] = align(found[host], new) if host in found else new
-        yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(_pack(w)) for w in found.values()]})
+        if found:
+            yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(_pack(w)) for w in found.values()]})
 
     def merged(parts: pd.DataFrame) -> pd.DataFrame:
         whole, *rest = (_unpack(json.loads(w)) for w in sorted(parts["wrapper"]))
@@ -250,14 +251,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
     def rule_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b for b in batches if len(b)):
             yield pd.DataFrame({"host": batch["host"].tolist(), "rules": [json.dumps(rules(_unpack(json.loads(w)))) for w in batch["wrapper"]]})
 
     ruled = checkpointed(infer_wrappers(pages).mapInPandas(rule_of, "host string, rules string"), "page-rules")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read: dict[str, dict] = {}
-        for batch in batches:
+        for batch in (b for b in batches if len(b)):
             for r in batch["rules"].unique():
                 if r not in read:
                     read[r] = json.loads(r)

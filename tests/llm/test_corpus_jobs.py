@@ -296,7 +296,9 @@ def test_main_text_of_other_templates(spark):
         )
 
     rows = [(i, f"http://h.example/{i}", page(i)) for i in range(5)] + [(9, None, None), (10, "x", "plain &amp; text"), (11, "http://e/", "<script>never closed <p>x")]
-    got = {r["page_id"]: r["text"] for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    pages_ = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(40)  # most partitions are empty
+    got = {r["page_id"]: r["text"] for r in wrappers.main_text(pages_).collect()}
+    assert wrappers.main_text(pages_.limit(0)).count() == 0
     assert got[3] == "Title 3\nCafé 3 two <b>\nitem 3\nlast 3" and got[9] == got[11] == "" and got[10] == "plain & text"
 
 
