@@ -173,12 +173,12 @@ def recode_gender(c: str = "gender"):
     return F.try_element_at(F.create_map(*[F.lit(x) for kv in GENDER_LABELS.items() for x in kv]), F.col(c))
 
 
-def audit_recode(attributes: DataFrame) -> DataFrame:
-    """Counts per label before and after the gender recode, the null bucket included.
+def audit_recode(attributes: DataFrame, recoded: DataFrame) -> DataFrame:
+    """Counts per gender label before and after a recode, the null bucket included.
 
-    Before-counts come from raw code frequencies routed through the map;
-    after-counts come from the recoded column itself, so a recode that drops
-    or misroutes rows shows a non-zero difference.
+    ``attributes`` holds raw codes and ``recoded`` the labels that some recode made
+    of them. A recode that drops or misroutes rows shows a non-zero difference;
+    labels outside the list count as null.
     """
     spark = attributes.sparkSession
     before = (
@@ -189,7 +189,7 @@ def audit_recode(attributes: DataFrame) -> DataFrame:
         .agg(F.sum("_k").alias("n_before"))
     )
     after = (
-        attributes.select(recode_gender().alias("label"))
+        recoded.select(F.when(F.col("gender").isin([x for x in AUDIT_LABELS if x]), F.col("gender")).alias("label"))
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("n_after"))
     )

@@ -286,20 +286,24 @@ def approximate_neighbours(
 
 
 def neighbour_lists(items: DataFrame, edges: DataFrame) -> DataFrame:
-    """One ordered neighbour list per item, empty when it has none."""
-    nested = edges.groupBy(*ITEM).agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct("rank", "neighbor_dataset_id", "neighbor_variable_name", "similarity")
-            )
-        ).alias("_n")
+    """One ordered neighbour list per item with the neighbours' descriptions, empty when it has none."""
+    described = items.select(
+        F.col("dataset_id").alias("neighbor_dataset_id"),
+        F.col("variable_name").alias("neighbor_variable_name"),
+        F.col("description").alias("neighbor_description"),
+    )
+    fields = ["neighbor_dataset_id", "neighbor_variable_name", "neighbor_description", "similarity"]
+    nested = (
+        edges.join(described, ["neighbor_dataset_id", "neighbor_variable_name"])
+        .groupBy(*ITEM)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", *fields))).alias("_n"))
     )
     return items.select(*ITEM, "description").join(nested, ITEM, "left").select(
         *ITEM,
         "description",
         F.coalesce(
             F.transform("_n", lambda e: e.dropFields("rank")),
-            F.array().cast("array<struct<neighbor_dataset_id:string,neighbor_variable_name:string,similarity:double>>"),
+            F.array().cast("array<struct<neighbor_dataset_id:string,neighbor_variable_name:string,neighbor_description:string,similarity:double>>"),
         ).alias("neighbors"),
     )
 

@@ -17,6 +17,8 @@ large share of all answers:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -521,7 +523,42 @@ class Descriptives:
         )
 
 
-def reml_icc(inc: DataFrame, grid_points: int = 64, rounds: int = 3) -> DataFrame:
+def _reml_fit(n: np.ndarray, k: np.ndarray, s1: np.ndarray, s2: np.ndarray, within: float) -> tuple[float, float, float] | None:
+    """(tau2, sigma2, icc) that maximise the restricted likelihood, or None without a maximum.
+
+    Persons come grouped by their number of answers ``n``: how many there are
+    (``k``) and the sum and squared sum of their centred means.
+    """
+    total = (n * k).sum()
+
+    def profile(rho: float) -> tuple[float, float, float]:
+        """The log-likelihood, its slope in lambda and sigma2 at icc ``rho``."""
+        lam = rho / (1 - rho)
+        w = n / (1 + n * lam)
+        weight = (k * w).sum()
+        mu = (w * s1).sum() / weight
+        spread = np.maximum(s2 - 2 * mu * s1 + k * mu * mu, 0.0)
+        q = within + (w * spread).sum()
+        if total <= 1 or not q > 0:
+            return -np.inf, 0.0, 0.0
+        value = (total - 1) * np.log(q / (total - 1)) + (k * np.log1p(n * lam)).sum() + np.log(weight)
+        slope = (total - 1) * (w * w * spread).sum() / q - (k * w).sum() + (k * w * w).sum() / weight
+        return -value / 2, slope / 2, q / (total - 1)
+
+    grid = np.linspace(0, 1, 257)[:-1]
+    best = int(np.argmax([profile(r)[0] for r in grid]))
+    low, high = grid[max(best - 1, 0)], grid[best + 1] if best + 1 < len(grid) else 1 - 1e-12
+    if profile(grid[best])[0] == -np.inf or profile(high)[1] > 0:
+        return None  # no variance at all, or none within persons
+    if best == 0 and profile(0.0)[1] <= 0:
+        high = low = 0.0
+    while high - low > 1e-15 and low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if profile(middle)[1] > 0 else (low, middle)
+    sigma2 = profile(low)[2]
+    return low / (1 - low) * sigma2, sigma2, low
+
+
+def reml_icc(inc: DataFrame) -> DataFrame:
     """ICC of a random-intercept model fitted by restricted maximum likelihood.
 
     With lambda = tau2 / sigma2 the REML log-likelihood, profiled over sigma2
@@ -532,67 +569,29 @@ def reml_icc(inc: DataFrame, grid_points: int = 64, rounds: int = 3) -> DataFram
         Q = SSW + sum w_i (m_i - mu)^2,  sigma2 = Q / (N - 1)
         l = -((N - 1) log sigma2 + sum log(1 + n_i lambda) + log sum w_i) / 2
 
-    The search runs over icc = lambda / (1 + lambda) in [0, 1): every round
-    scores a grid of candidate values with one distributed aggregation over
-    the per-person table and narrows the interval around the best one.
+    Persons with equally many answers share a weight, so each item shrinks to one
+    row per answer count before its maximum is searched. Means are centred first,
+    which keeps precision for answers far from zero. Items whose likelihood has
+    no maximum give nulls and ``converged`` false.
     """
-    person = inc.select(
-        *ITEM_KEY,
-        F.col("n").cast("double").alias("n"),
-        F.col("mean").alias("m"),
-        (F.col("n") * F.col("m2")).alias("ss"),
-    )
-    totals = person.groupBy(*ITEM_KEY).agg(
-        F.sum("n").alias("N"), F.sum("ss").alias("SSW"), F.count(F.lit(1)).alias("k")
-    )
-    lo = totals.select(*ITEM_KEY, F.lit(0.0).alias("_lo"), F.lit(1.0).alias("_hi"))
-    best = None
-    for _ in range(rounds):
-        cand = lo.select(
-            *ITEM_KEY,
-            F.explode(F.sequence(F.lit(0), F.lit(grid_points))).alias("_j"),
-            "_lo",
-            "_hi",
-        ).withColumn("rho", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_j") / grid_points).filter(
-            F.col("rho") < 1.0
-        )
-        scored = _reml_profile(person, totals, F.broadcast(cand.select(*ITEM_KEY, "rho")))
-        w = Window.partitionBy(*ITEM_KEY).orderBy(F.desc_nulls_last("loglik"), "rho")
-        best = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-        step = F.lit(1.0 / grid_points)
-        width = F.col("_hi") - F.col("_lo")
-        lo = best.join(lo, ITEM_KEY).select(
-            *ITEM_KEY,
-            F.greatest(F.lit(0.0), F.col("rho") - width * step).alias("_lo"),
-            F.least(F.lit(1.0), F.col("rho") + width * step).alias("_hi"),
-        )
-    ok = F.coalesce(F.col("sigma2") > 0, F.lit(False)) & F.col("loglik").isNotNull()
-    lam = F.col("rho") / (1 - F.col("rho"))
-    return best.select(
-        *ITEM_KEY,
-        F.when(ok, lam * F.col("sigma2")).alias("tau2"),
-        F.when(ok, F.col("sigma2")).alias("sigma2"),
-        F.when(ok, F.col("rho")).alias("icc"),
-        ok.alias("converged"),
+    person = inc.select(*ITEM_KEY, F.col("n").cast("double").alias("n"), "mean", (F.col("n") * F.col("m2")).alias("ss"))
+    centre = person.groupBy(*ITEM_KEY).agg(F.avg("mean").alias("centre"))
+    m = F.col("mean") - F.col("centre")
+    counts = person.join(centre, ITEM_KEY).groupBy(*ITEM_KEY, "n").agg(
+        F.count(F.lit(1)).cast("double").alias("k"), F.sum(m).alias("s1"), F.sum(m * m).alias("s2"), F.sum("ss").alias("ss")
     )
 
+    @F.pandas_udf("tau2 double, sigma2 double, icc double")
+    def fit(rows: pd.Series, within: pd.Series) -> pd.DataFrame:
+        found = [
+            _reml_fit(*(np.array([r[c] for r in own], float) for c in ("n", "k", "s1", "s2")), ss) or (None, None, None)
+            for own, ss in zip(rows, within)
+        ]
+        return pd.DataFrame(found, columns=["tau2", "sigma2", "icc"], dtype=float)
 
-def _reml_profile(person: DataFrame, totals: DataFrame, cand: DataFrame) -> DataFrame:
-    lam = F.col("rho") / (1 - F.col("rho"))
-    w = F.col("n") / (1 + F.col("n") * lam)
-    sums = (
-        person.join(cand, ITEM_KEY)
-        .groupBy(*ITEM_KEY, "rho")
-        .agg(
-            F.sum(w).alias("sw"),
-            F.sum(w * F.col("m")).alias("swm"),
-            F.sum(w * F.col("m") * F.col("m")).alias("swmm"),
-            F.sum(F.log1p(F.col("n") * lam)).alias("slog"),
-        )
-    )
-    q = F.col("SSW") + F.col("swmm") - F.col("swm") * F.col("swm") / F.col("sw")
-    sigma2 = F.greatest(q, F.lit(0.0)) / (F.col("N") - 1)
-    loglik = -0.5 * ((F.col("N") - 1) * F.log(sigma2) + F.col("slog") + F.log(F.col("sw")))
-    return sums.join(totals, ITEM_KEY).select(
-        *ITEM_KEY, "rho", F.when(F.col("N") > 1, sigma2).alias("sigma2"), F.when(sigma2 > 0, loglik).alias("loglik")
+    return (
+        counts.groupBy(*ITEM_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("n", "k", "s1", "s2"))).alias("rows"), F.sum("ss").alias("within"))
+        .select(*ITEM_KEY, fit("rows", "within").alias("fit"))
+        .select(*ITEM_KEY, "fit.*", F.col("fit.icc").isNotNull().alias("converged"))
     )

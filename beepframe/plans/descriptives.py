@@ -171,17 +171,21 @@ def rerun_descriptives(
 
 
 def rerun_descriptives_for_datasets(
-    spark: SparkSession, root: str, extra_ids: tuple[str, ...] = ("9999",), first_n: int = 3
+    spark: SparkSession, root: str, extra_ids: tuple[str, ...] = ("9999",), first_n: int = 3, report_path: str | None = None
 ) -> DataFrame:
-    """Reports of the first ``first_n`` studies (ascending id) plus the given ids."""
+    """Reports of the first ``first_n`` studies (ascending id) plus the given ids, stored in ``report_path`` if given."""
     t = Tables(spark, root)
     first = t.studies.select("dataset_id").orderBy("dataset_id").limit(first_n)
     ids = first.unionByName(spark.createDataFrame([(i,) for i in extra_ids], "dataset_id string"))
-    return rerun_descriptives(t.answers, t.coding_sheet, t.studies, ids)
+    return rerun_descriptives(t.answers, t.coding_sheet, t.studies, ids, report_path)
 
 
-def item_index_of_run(spark: SparkSession, root: str) -> DataFrame:
-    """Store this run's item reports in a fresh report folder and list its index."""
-    path = work_dir(spark, "item-reports")
+def item_index_of_run(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Store this run's item reports and list the report folder's index.
+
+    Reports that earlier runs left in ``report_path`` for other studies stay in
+    the index. Without a path the folder is a fresh one.
+    """
+    path = report_path or work_dir(spark, "item-reports")
     write_item_reports(item_documents(spark, root), path)
     return item_index(spark, path)

@@ -17,8 +17,6 @@ from beepframe.operators.answers import distinct_answers
 from beepframe.session import exists, remove_tree, touch, work_dir
 from beepframe.sources.tables import ANSWERS, Tables
 
-# Files per study partition written by one job; spreads a large study over tasks.
-FILES_PER_STUDY = 16
 # Merges that a whole history of daily loads is cut into.
 RUNS = 3
 
@@ -39,12 +37,11 @@ def split_known(answers: DataFrame, studies: DataFrame) -> tuple[DataFrame, Data
 def write_partitioned(rows: DataFrame, path: str) -> None:
     """Replace the written studies' partitions of a study-partitioned answer table.
 
-    Rows are spread over a few files per study by a hash of answer_id, so a
-    study holding a large share of rows is written by many tasks.
+    Rows are gathered by study, and adaptive execution splits a study that holds
+    a large share of rows over as many tasks and files as its size asks for.
     """
-    salt = F.pmod(F.xxhash64("answer_id"), F.lit(FILES_PER_STUDY))
     (
-        rows.repartition("dataset_id", salt)
+        rows.hint("rebalance", "dataset_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset_id")
@@ -125,7 +122,7 @@ def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_co
     if changed_ids:
         _rewrite_studies(spark, table_path, latest.filter(F.col("dataset_id").isin(changed_ids)), changed_ids, stage)
     fresh = latest.join(stored().select("answer_id"), "answer_id", "left_anti")
-    fresh.select(*ANSWERS.fieldNames()).repartition("dataset_id", F.pmod(F.xxhash64("answer_id"), F.lit(FILES_PER_STUDY))).write.mode(
+    fresh.select(*ANSWERS.fieldNames()).hint("rebalance", "dataset_id").write.mode(
         "append"
     ).partitionBy("dataset_id").parquet(table_path)
 

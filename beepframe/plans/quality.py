@@ -13,6 +13,7 @@ from beepframe.operators import timeline as TL
 from beepframe.operators.participants import static_table
 from beepframe.plans.participants import write_static_table
 from beepframe.plans.sessions import harmonised_panel
+from beepframe.session import checkpointed
 from beepframe.sources.tables import Tables
 
 
@@ -55,8 +56,10 @@ def find_answer_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_recode(spark: SparkSession, root: str) -> DataFrame:
-    """Before and after counts of the gender recode."""
-    return Q.audit_recode(Tables(spark, root).participant_attributes)
+    """Counts per gender label in the raw attributes and in the stored recoded table."""
+    raw = Tables(spark, root).participant_attributes
+    recoded = checkpointed(raw.select(Q.recode_gender().alias("gender")), "recoded")
+    return Q.audit_recode(raw, recoded)
 
 
 def item_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -200,14 +203,14 @@ def validate_panel(spark: SparkSession, root: str) -> DataFrame:
 def write_panel(panel: DataFrame, findings: DataFrame, path: str) -> DataFrame:
     """Write the panel partitioned by study, leaving out studies with an error.
 
-    Warnings never block; a study with a structural error is not written and
+    Adaptive execution splits a large study over many tasks. Warnings never block; a study with a structural error is not written and
     is returned so the caller can report it. Only the written studies'
     partitions are replaced.
     """
     blocked = findings.filter(F.col("severity") == "error").select("dataset_id").distinct()
     (
         panel.join(F.broadcast(blocked), "dataset_id", "left_anti")
-        .repartition("dataset_id", "participant")
+        .hint("rebalance", "dataset_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset_id")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 import beepframe.plans
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
-# Jobs that write or stream as part of producing their result.
+# Jobs that write or stream as part of producing their result; those of ``publish`` all do.
 SIDE_EFFECTS = {"merge_answers_into_panel", "item_index_of_run", "publish_panel", "annotate_constructs"}
 
 
@@ -24,6 +24,8 @@ def store_jobs():
     out = []
     for mod in pkgutil.iter_modules(beepframe.plans.__path__):
         m = importlib.import_module(f"beepframe.plans.{mod.name}")
+        if mod.name == "publish":
+            continue
         for name, fn in inspect.getmembers(m, inspect.isfunction):
             if fn.__module__ != m.__name__ or name.startswith("_") or name in SIDE_EFFECTS:
                 continue

@@ -152,3 +152,29 @@ def test_reml_icc_matches_numpy(worked):
     grid = np.linspace(0, 0.999, 20001)
     best = grid[np.argmax([loglik(r) for r in grid])]
     assert got.converged and got.icc == pytest.approx(best, abs=2e-4)
+
+
+@pytest.mark.parametrize("shift", [0, 1_000_000])
+def test_reml_icc_is_exact_far_from_zero(spark, shift):
+    rng = np.random.default_rng(5)
+    people = {f"p{i}": [str(shift + int(v)) for v in rng.integers(1, 6, 5 + i % 7) + i % 3] for i in range(12)}
+    sheet = coding_sheet(spark, [("0001", 1, "mood", "rating_scale", "7", "")])
+    got = stats.reml_icc(stats.Descriptives(item_answers(spark, people), sheet, materialize=False).included).first()
+    groups = [np.array([float(v) for v in vs]) - shift for vs in people.values()]
+    n, m = np.array([len(g) for g in groups], float), np.array([g.mean() for g in groups])
+    ssw, total = sum(((g - g.mean()) ** 2).sum() for g in groups), n.sum()
+
+    def slope(rho):
+        def loglik(lam):
+            w = n / (1 + n * lam)
+            q = ssw + (w * (m - (w * m).sum() / w.sum()) ** 2).sum()
+            return -0.5 * ((total - 1) * np.log(q) + np.log1p(n * lam).sum() + np.log(w.sum()))
+
+        # the imaginary part of a tiny complex step is the exact derivative
+        return loglik(rho / (1 - rho) + 1e-30j).imag
+
+    low, high = 0.0, 0.999
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if slope(middle) > 0 else (low, middle)
+    assert got.converged and got.icc > 0.01 and got.icc == pytest.approx(low, abs=1e-8)
