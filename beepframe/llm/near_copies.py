@@ -269,7 +269,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = checkpointed(sets.where(F.length("shingles") > 0).dropDuplicates(["rep"]), "shingle-sets")
 
     shared = members.where("rep != hub").groupBy("rep", "hub").agg(F.count(F.lit(1)).alias("n"))
-    closest = shared.groupBy("rep").agg(F.max(F.struct("n", -F.col("hub")))[f"col2"].alias("hub")).select(F.col("rep").alias("a"), (-F.col("hub")).alias("b"))
+    closest = shared.groupBy("rep").agg(F.max(F.struct("n", (-F.col("hub")).alias("low")))["low"].alias("low")).select(F.col("rep").alias("a"), (-F.col("low")).alias("b"))
     links = checkpointed(_confirmed(closest, sets, percent), "confirmed-links")
     rest = checkpointed(_rest(members, components(links), classes.select("rep", "bits"), sets, percent), "remaining-links")
     joined = components(links.union(rest))

@@ -16,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beepframe.llm.common import read_table, shuffle_partitions
 from beepframe.session import checkpointed
 
-QUERY_ROWS, CANDIDATE_ROWS = 1024, 4096
+#: Candidate blocks travel once to each query block, so query blocks are large; products take a slice of one at a time.
+QUERY_ROWS, QUERY_SLICE, CANDIDATE_ROWS = 16_384, 1024, 4096
 
 
 def _usable(vector: Column) -> Column:
@@ -53,7 +55,7 @@ def _blocks(vectors: DataFrame, rows: int, copies: int) -> DataFrame:
         for batch in batches:
             ids, lists = batch.column(0).to_numpy(), batch.column(1)
             lengths = np.diff(lists.offsets.to_numpy())
-            flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            flat = lists.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(lengths)
             for dim in np.unique(lengths).tolist():
                 own = np.flatnonzero(lengths == dim)
@@ -69,6 +71,11 @@ def _blocks(vectors: DataFrame, rows: int, copies: int) -> DataFrame:
     return vectors.mapInArrow(pack, "dim long, ids binary, vectors binary")
 
 
+def _matrix(vectors: pa.Buffer, rows: int, dim: int) -> np.ndarray:
+    """A block's vectors in double precision; they are stored in the precision of the table."""
+    return np.frombuffer(vectors, f"<f{len(vectors) // (rows * dim)}").reshape(rows, dim).astype(np.float64)
+
+
 def _codes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """8-bit codes (as floats, whose products are exact), their steps, and the lengths of the rounding errors."""
     step = np.abs(x).max(1) / 127
@@ -100,21 +107,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both hold (vec_id, embedding). Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id. A query is never its own neighbour.
     Vectors of another length, null or zero vectors, those with null, infinite
-    or undefined components and rows without an id take no part. Rows that repeat
-    an id should be removed before. Other columns are ignored.
+    or undefined components and rows without an id take no part. A query id that
+    occurs twice is asked once, with the smaller of its vectors; a candidate row
+    that occurs twice is ranked twice. Other columns are ignored.
     """
     spark = vectors.sparkSession
 
     def ready(df: DataFrame) -> DataFrame:
-        return df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
+        single = df.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+        return df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>")).where(
             F.col("vec_id").isNotNull() & _usable(F.col("embedding"))
         )
 
     candidates = checkpointed(_blocks(ready(vectors), CANDIDATE_ROWS, k + 1), "candidate-blocks").withColumn(
         "block", F.monotonically_increasing_id()
     )
-    # a query block for every row of the table would be all pairs; a query set is small
-    asked = checkpointed(_blocks(ready(queries).repartition(max(1, shuffle_partitions(spark) // 8)), QUERY_ROWS, 1 << 30), "query-blocks")
+    once = ready(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = checkpointed(_blocks(once, QUERY_ROWS, 1 << 30), "query-blocks")
     places = candidates.groupBy("dim").agg(F.collect_list("block").alias("blocks"))
     tiles = (
         asked.join(F.broadcast(places), "dim")
@@ -126,10 +135,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in ("query_ids", "queries", "ids", "vectors", "dim")}
-                arrays = {c: np.frombuffer(row[c].as_buffer(), np.int64 if c.endswith("ids") else np.float64) for c in list(row)[:4]}
-                dim = row["dim"].as_py()
-                best = list(tile_best(arrays["query_ids"], arrays["queries"].reshape(-1, dim), arrays["ids"], arrays["vectors"].reshape(-1, dim), k))
+                dim = batch.column("dim")[i].as_py()
+                query_ids, ids = (np.frombuffer(batch.column(c)[i].as_buffer(), np.int64) for c in ("query_ids", "ids"))
+                queries = _matrix(batch.column("queries")[i].as_buffer(), len(query_ids), dim)
+                vectors = _matrix(batch.column("vectors")[i].as_buffer(), len(ids), dim)
+                best = []
+                for at in range(0, len(queries), QUERY_SLICE):
+                    best += tile_best(query_ids[at : at + QUERY_SLICE], queries[at : at + QUERY_SLICE], ids, vectors, k)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.repeat([b[0] for b in best], [len(b[1]) for b in best]).astype(np.int64)),

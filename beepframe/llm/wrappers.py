@@ -43,6 +43,8 @@ ASIDE_WORDS = set(
 MAIN_WORDS = set("article main story post entry articlebody".split())
 #: Equal text in a place of this many pages belongs to the template.
 TEMPLATE_PAGES = 3
+#: Tasks whose partial wrappers are aligned together first.
+NEAR_TASKS = 256
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -217,8 +219,9 @@ def extract(page: str, kept: dict[str, list[int]]) -> str:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) from all of ``pages(host, html)``.
 
-    Each task aligns its own pages, then a host's partial wrappers, one per task
-    at most, are aligned with one another.
+    Each task aligns its own pages. A host's partial wrappers, one per task at
+    most, are aligned in groups of neighbouring tasks first, so that a host found
+    in every task of a large job isn't left to one task.
     """
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,7 +240,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": [parts["host"].iloc[0]], "wrapper": [json.dumps(_pack(whole))]})
 
     partial = pages.select("host", "html").mapInPandas(local, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(merged, "host string, wrapper string")
+    near = partial.withColumn("near", F.floor(F.spark_partition_id() / NEAR_TASKS))
+    grouped = near.groupBy("host", "near").applyInPandas(merged, "host string, wrapper string")
+    return grouped.groupBy("host").applyInPandas(merged, "host string, wrapper string")
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -172,6 +172,8 @@ def test_nearest_equals_brute_force(spark):
         assert [v for _, v, _ in own] == want and np.allclose([c for *_, c in own], s[want])
     assert not got
     assert nearest.nearest(df.limit(0), df.limit(0)).count() == 0
+    twice = df.where("vec_id = 20").union(df.where("vec_id = 20"))
+    assert [r["vec_id"] for r in nearest.nearest(df, twice).orderBy("rank").collect()] == [i for i in np.lexsort([np.arange(400), -(full * full[20]).sum(1)]) if i != 20][:20]
 
 
 def test_fingerprints(docs, none):
