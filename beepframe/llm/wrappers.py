@@ -47,6 +47,7 @@ TEMPLATE_PAGES = 3
 NEAR_TASKS = 256
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
+_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in HIDDEN}
 _NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -90,20 +91,17 @@ def read_page(page: str) -> tuple[Part, list[tuple[str, str]]]:
             blocks.append((">".join([*(p.name for p in open_[1:]), name]), whole))
         text.clear()
 
-    at, until = 0, ""
-    for m in _TAG.finditer(page):
+    at = 0
+    while m := _TAG.search(page, at):
         closing, name = m[1], (m[2] or "").lower()
-        if until:
-            if closing and name == until:
-                until, at = "", m.end()
-            continue
         text.append(page[at : m.start()])
         at = m.end()
         if not name:
             continue
         if name in HIDDEN:
             if not closing and not m[3].endswith("/"):
-                until = name
+                end = _ENDS[name].search(page, at)  # what looks like a tag in a script is none
+                at = end.end() if end else len(page)
             continue
         if name not in BLOCKS:
             if name in ("br", "img", "wbr", "input"):
@@ -119,8 +117,7 @@ def read_page(page: str) -> tuple[Part, list[tuple[str, str]]]:
                 open_[-2].parts.append(open_[-1])
             elif deep := [i for i, p in enumerate(open_) if p.name.split(" ")[0] == name]:
                 del open_[deep[-1] :]
-    if not until:
-        text.append(page[at:])
+    text.append(page[at:])
     end_block()
     return root, blocks
 

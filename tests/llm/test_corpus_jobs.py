@@ -304,6 +304,11 @@ def test_main_text_of_other_templates(spark):
     assert got[3] == "Title 3\nCafé 3 two <b>\nitem 3\nlast 3" and got[9] == got[11] == "" and got[10] == "plain & text"
 
 
+def test_tags_in_scripts_hide_nothing_else():
+    page = "<p>a</p><script>for(i=0;i<n;i++)f(i);</script><p>b</p><STYLE>x<y</Style ><p>c</p><script>if(a<b)</scripts></script>d"
+    assert [text for _, text in wrappers.read_page(page)[1]] == ["a", "b", "c", "d"]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<article><h1>a</h1><p>x<p>y</article>", "<article><h1>a</h1><aside><p>n</aside><p>z</article>"]
     first, second = (wrappers.fold(wrappers.read_page(p)[0]) for p in pages)
