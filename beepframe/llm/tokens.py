@@ -108,7 +108,8 @@ class WordEncoder:
             except UnicodeEncodeError:
                 pass  # other scripts have lower-casing rules of their own
             return self._joined(text.replace("\n", " ").split(" "), self.known, self._word)
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1:  # words are one blank or line end apart
+        words, gaps = text.split(), text.count(" ") + text.count("\n")
+        if len(words) - 1 == gaps == len(text) - sum(map(len, words)):  # one blank or line end between words, no other white space
             first, *rest = text.replace("\n", " \n").split(" ")
             return self._word(first) + self._joined(rest, self.inner, self._inner)
         first, *rest = _INNER_SPACE.split(text)

@@ -62,7 +62,7 @@ def path(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(name):
     enc = tokens.WordEncoder(path(name), most_words=50)
-    for text in TEXTS:
+    for text in [*TEXTS, "a\tb ", "a\tb\tc\n\n\nd", "a\xa0b  c", " a\tb", "a b\nc\td"]:
         plain = enc.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(enc.encode(text or ""), enc.dtype).tolist() == plain
 
