@@ -14,6 +14,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -41,6 +42,9 @@ ASIDE_WORDS = set(
     subscribe subscription toolbar widget""".split()
 )
 MAIN_WORDS = set("article main story post entry articlebody".split())
+#: Kinds of places: in an article element, in main outside it, in a container with a main word, in one of these
+#: below what looks like a side element, in such a side element, in no special one, and in menus and the like.
+ARTICLE, MAIN, NAMED, HELD, SIDE, PAGE, NONE = "article", "main", "named", "held", "side", "page", ""
 #: Equal text in a place of this many pages belongs to the template.
 TEMPLATE_PAGES = 3
 #: Tasks whose partial wrappers are aligned together first.
@@ -174,43 +178,61 @@ def _words(name: str) -> set[str]:
     return set(re.split(r"[^a-z]+", name.partition(" ")[2]))
 
 
-def _aside(name: str) -> bool:
-    return name.split(" ")[0] in ASIDE or bool(_words(name) & ASIDE_WORDS)
+def _below(kind: str, name: str) -> str:
+    """The kind of the places in a container, from the kind of those around it."""
+    tag, words = name.split(" ")[0], _words(name)
+    if kind == NONE or tag in ASIDE or words & ASIDE_WORDS:
+        return NONE
+    if tag == "article" or kind == ARTICLE:
+        return ARTICLE
+    return MAIN if tag == "main" else NAMED if words & MAIN_WORDS else kind
 
 
-def _main(name: str) -> bool:
-    return name.split(" ")[0] in ("article", "main") or bool(_words(name) & MAIN_WORDS)
+def rules(wrapper: Part) -> dict[str, list]:
+    """The places that can hold article text: their kind, and the template's own texts there."""
+    places: list[tuple[str, str, Part]] = []
 
-
-def rules(wrapper: Part) -> dict[str, list[int]]:
-    """The places that hold article text, each with the template's own texts there.
-
-    Those are the places inside the article element, or in all of the page
-    where the template names none, that are in no menu, notice or the like.
-    """
-    places: list[tuple[str, bool, Part]] = []
-
-    def walk(part: Part, path: list[str], inside: bool) -> None:
+    def walk(part: Part, path: list[str], kind: str) -> None:
         for p in part.parts:
-            if p.slot:
-                places.append((">".join([*path, p.name]), inside, p))
-            elif not _aside(p.name):
-                walk(p, [*path, p.name], inside or _main(p.name))
-
-    walk(wrapper, [], False)
-    chosen = [p for p in places if p[1]] or places
-    varied = any(p.varied for _, _, p in chosen)
-    kept: dict[str, list[int]] = {}
-    for place, _, p in chosen:
-        own = kept.setdefault(place, [])
+            if not p.slot:
+                walk(p, [*path, p.name], _below(kind, p.name))
+            elif kind not in (NONE, SIDE):
+                places.append((">".join([*path, p.name]), kind, p))
+
+    walk(wrapper, [], PAGE)
+    varied = any(p.varied for _, _, p in places)
+    kept: dict[str, list] = {}
+    for place, kind, p in places:
+        own = kept.setdefault(place, [kind, []])[1]
         if varied and not p.optional and p.pages >= TEMPLATE_PAGES:
             own.extend(p.common)
     return kept
 
 
-def extract(page: str, kept: dict[str, list[int]]) -> str:
+def _chosen(size: Counter[str]) -> set[str]:
+    """The kinds of places that hold a page's article, from the length of its text in each.
+
+    A class word, or an article below a container that looks like a side element,
+    may also mark a teaser or a byline. If most text is elsewhere, that is kept too.
+    """
+    if size[ARTICLE]:
+        return {ARTICLE, MAIN, NAMED}
+    chosen = {MAIN, NAMED} | ({HELD} if size[HELD] >= size[NAMED] else set())
+    if size[MAIN] or sum(size[k] for k in chosen) > size[PAGE]:
+        return chosen
+    return chosen | {PAGE}
+
+
+def extract(page: str, kept: dict[str, list]) -> str:
     """A page's article text by its host's rules, one line per block."""
-    return "\n".join(text for place, text in read_page(page)[1] if place in kept and not (kept[place] and _hash(text) in kept[place]))
+    found, size = [], Counter()
+    for place, text in read_page(page)[1]:
+        kind, own = kept.get(place, (NONE, ()))
+        if kind != NONE and not (own and _hash(text) in own):
+            found.append((kind, text))
+            size[kind] += len(text)
+    chosen = _chosen(size)
+    return "\n".join(text for kind, text in found if kind in chosen)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:

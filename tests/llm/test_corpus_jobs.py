@@ -309,6 +309,19 @@ def test_tags_in_scripts_hide_nothing_else():
     assert [text for _, text in wrappers.read_page(page)[1]] == ["a", "b", "c", "d"]
 
 
+def texts_of(*pages):
+    """The texts of made-up pages of one host."""
+    whole, *rest = (wrappers.fold(wrappers.read_page(p)[0]) for p in pages)
+    for p in rest:
+        whole = wrappers.align(whole, p)
+    return [wrappers.extract(p, wrappers.rules(whole)) for p in pages]
+
+
+def test_each_page_has_its_own_main_element():
+    pages = ["<body><p>top</p><article><p>one</p></article>", "<body><div><p>two</p></div>", '<body><div class="post-meta"><p>by x</p></div><div><p>a long text</p></div>']
+    assert texts_of(*pages) == ["one", "two", "by x\na long text"]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<article><h1>a</h1><p>x<p>y</article>", "<article><h1>a</h1><aside><p>n</aside><p>z</article>"]
     first, second = (wrappers.fold(wrappers.read_page(p)[0]) for p in pages)
