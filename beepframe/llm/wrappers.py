@@ -181,11 +181,19 @@ def _words(name: str) -> set[str]:
 def _below(kind: str, name: str) -> str:
     """The kind of the places in a container, from the kind of those around it."""
     tag, words = name.split(" ")[0], _words(name)
-    if kind == NONE or tag in ASIDE or words & ASIDE_WORDS:
+    if kind == NONE or tag in ASIDE and tag != "form":
         return NONE
-    if tag == "article" or kind == ARTICLE:
-        return ARTICLE
-    return MAIN if tag == "main" else NAMED if words & MAIN_WORDS else kind
+    if tag in ("html", "body"):
+        return kind
+    if tag == "main":  # a page has one, which no side element holds
+        return kind if kind in (ARTICLE, HELD) else MAIN
+    if tag != "article" and (tag == "form" or words & ASIDE_WORDS):
+        return NONE if kind in (ARTICLE, HELD) else SIDE
+    if kind == SIDE and words & ASIDE_WORDS and not words & MAIN_WORDS:
+        return NONE  # such as a comment among comments
+    if tag == "article" or words & MAIN_WORDS:
+        return HELD if kind in (SIDE, HELD) else ARTICLE if tag == "article" or kind == ARTICLE else NAMED
+    return kind
 
 
 def rules(wrapper: Part) -> dict[str, list]:

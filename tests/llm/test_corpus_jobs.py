@@ -317,6 +317,20 @@ def texts_of(*pages):
     return [wrappers.extract(p, wrappers.rules(whole)) for p in pages]
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><nav>n</nav><p>text</p></body>',
+    '<body><article class="post comments-open"><p>text</p><div class="comments"><p>c</p></div></article></body>',
+    '<body><div class="content-sidebar-wrap"><main><p>text</p></main><div class="sidebar"><p>s</p></div></div></body>',
+    '<body><div class="content-sidebar-wrap"><article><p>text</p></article><div class="sidebar"><p>s</p></div></div></body>',
+    '<body><div class="post"><div class="has-sidebar"><article><p>text</p></article></div></div></body>',
+    '<body><div class="post"><p>text</p></div><div class="comments"><article class="comment"><p>a longer comment</p></article></div></body>',
+    '<body><form><div><article><p>text</p></article></div></form></body>',
+    '<body><article><p>text</p></article><div class="comments"><article><p>a longer comment</p></article></div></body>',
+])
+def test_main_elements_are_never_aside(page):
+    assert texts_of(page) == ["text"]
+
+
 def test_each_page_has_its_own_main_element():
     pages = ["<body><p>top</p><article><p>one</p></article>", "<body><div><p>two</p></div>", '<body><div class="post-meta"><p>by x</p></div><div><p>a long text</p></div>']
     assert texts_of(*pages) == ["one", "two", "by x\na long text"]
