@@ -197,7 +197,10 @@ def _below(kind: str, name: str) -> str:
 
 
 def rules(wrapper: Part) -> dict[str, list]:
-    """The places that can hold article text: their kind, and the template's own texts there."""
+    """The places that can hold article text: their kind, and the template's own texts there.
+
+    Only text outside all main elements can be the template's.
+    """
     places: list[tuple[str, str, Part]] = []
 
     def walk(part: Part, path: list[str], kind: str) -> None:
@@ -208,11 +211,11 @@ def rules(wrapper: Part) -> dict[str, list]:
                 places.append((">".join([*path, p.name]), kind, p))
 
     walk(wrapper, [], PAGE)
-    varied = any(p.varied for _, _, p in places)
+    varied = any(p.varied for _, kind, p in places if kind == PAGE)
     kept: dict[str, list] = {}
     for place, kind, p in places:
         own = kept.setdefault(place, [kind, []])[1]
-        if varied and not p.optional and p.pages >= TEMPLATE_PAGES:
+        if kind == PAGE and varied and not p.optional and p.pages >= TEMPLATE_PAGES:
             own.extend(p.common)
     return kept
 

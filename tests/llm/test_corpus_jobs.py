@@ -336,6 +336,10 @@ def test_each_page_has_its_own_main_element():
     assert texts_of(*pages) == ["one", "two", "by x\na long text"]
 
 
+def test_text_that_articles_share_is_kept():
+    assert texts_of(*(f"<body><article><h2>Ingredients</h2><p>{i}</p></article>" for i in range(4))) == [f"Ingredients\n{i}" for i in range(4)]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<article><h1>a</h1><p>x<p>y</article>", "<article><h1>a</h1><aside><p>n</aside><p>z</article>"]
     first, second = (wrappers.fold(wrappers.read_page(p)[0]) for p in pages)
