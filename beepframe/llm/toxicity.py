@@ -33,7 +33,11 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 SHORTEST_FUZZY = 5
 WINDOW = 80
 TERM, STEM, EDITED = 3, 2, 1
-_words = re.compile(r"[^\W\d_]+").findall
+_WORD = re.compile(r"[^\W\d_]+")
+_words = _WORD.findall
+#: Words with the digits and signs that stand for letters in them.
+_TOKEN = re.compile(r"[@$]*[^\W_]+(?:[@$!*|]+[^\W_]+)*")
+_LETTERS = str.maketrans("013457@$!|", "oieastasii")
 _QUOTES = (('"', '"'), ("“", "”"), ("«", "»"), ("„", "“"))
 
 
@@ -109,6 +113,17 @@ def quoted(text: str, start: int, stop: int) -> bool:
     return False
 
 
+def read_token(token: str, automaton: TermAutomaton) -> tuple[tuple[int, int, int], ...]:
+    """The hits in a token, as (start, stop, kind). If none of its words is one, it may be a word in disguise, such as m0ron."""
+    if token.isalpha():
+        return ((0, len(token), kind),) if (kind := automaton.read(token)) else ()
+    words = list(_WORD.finditer(token))
+    if not words:
+        return ()
+    hits = tuple((*m.span(), kind) for m in words if (kind := automaton.read(m[0])))
+    return hits or (((0, len(token), EDITED),) if automaton.read(token.translate(_LETTERS)) else ())
+
+
 class Hits(NamedTuple):
     words: int
     direct: int
@@ -117,24 +132,24 @@ class Hits(NamedTuple):
     edited_words: tuple[str, ...]
 
 
-def find_hits(text: str, automaton: TermAutomaton, known: dict[str, int], ordinary: frozenset[str] = frozenset()) -> Hits:
-    """Count the lexicon hits of a whole text. ``known`` remembers words between texts."""
+def find_hits(text: str, automaton: TermAutomaton, known: dict[str, tuple], ordinary: frozenset[str] = frozenset()) -> Hits:
+    """Count the lexicon hits of a whole text. ``known`` remembers tokens between texts."""
     text = text.lower()
-    words = _words(text)
-    distinct = set(words)
-    for w in distinct.difference(known):
-        known[w] = automaton.read(w)
-    found = {w for w in distinct if known[w]} - ordinary
+    tokens = _TOKEN.findall(text)
+    distinct = set(tokens)
+    for t in distinct.difference(known):
+        known[t] = read_token(t, automaton)
+    found = {t: hits for t in distinct if known[t] and (hits := [h for h in known[t] if t[h[0] : h[1]] not in ordinary])}
     if len(known) > 500_000:
         known.clear()
     if not found:
-        return Hits(len(words), 0, 0, 0, ())
-    kinds = {w: automaton.read(w) for w in found}
+        return Hits(len(tokens), 0, 0, 0, ())
     counts = [0, 0, 0]
-    for m in re.finditer(r"[^\W\d_]+", text):
-        if m[0] in found:
-            counts[1 if quoted(text, *m.span()) else 2 if kinds[m[0]] == EDITED else 0] += 1
-    return Hits(len(words), *counts, tuple(w for w in found if kinds[w] == EDITED))
+    for m in _TOKEN.finditer(text):
+        for start, stop, kind in found.get(m[0], ()):
+            counts[1 if quoted(text, m.start() + start, m.start() + stop) else 2 if kind == EDITED else 0] += 1
+    edited = {t[start:stop] for t, hits in found.items() for start, stop, kind in hits if kind == EDITED}
+    return Hits(len(tokens), *counts, tuple(edited))
 
 
 def _features(words, direct, quotes, edited) -> np.ndarray:

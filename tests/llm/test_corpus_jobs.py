@@ -271,6 +271,12 @@ def test_term_automaton():
     assert [a.read(w) for w in ("moron", "morn", "morron", "m0ron", "moran", "marun", "scum", "scun", "lowest", "owl", "")] == [3, 1, 1, 1, 1, 0, 3, 0, 2, 0, 0]
 
 
+def test_disguised_words_are_hits():
+    a = toxicity.TermAutomaton(["moron", "stupid", "asshole"], [])
+    hits = {t: toxicity.find_hits(t, a, {})[1:4] for t in ("you m0ron", "St0p1d", "a$$hole", "$tupid!", "moron2 moron!moron", "m4r5n", "100 b00ks")}
+    assert list(hits.values()) == [(0, 0, 1), (0, 0, 1), (0, 0, 1), (0, 0, 1), (3, 0, 0), (0, 0, 0), (0, 0, 0)]
+
+
 def test_quotation_is_told_from_abuse():
     text = 'He said "you idiot" to me. You idiot!'
     places = [m.span() for m in re.finditer("idiot", text)]
