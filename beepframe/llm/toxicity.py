@@ -47,6 +47,7 @@ class TermAutomaton:
     def __init__(self, terms: Iterable[str], stems: Iterable[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.kind: dict[int, int] = {}
+        self.stems: set[int] = set()
         self.depth = [0]
         for word, kind in [*((t, TERM) for t in terms), *((s, STEM) for s in stems)]:
             node = 0
@@ -57,9 +58,12 @@ class TermAutomaton:
                     self.depth.append(self.depth[node] + 1)
                 node = self.children[node][c]
             self.kind[node] = max(kind, self.kind.get(node, 0))
+            if kind == STEM:
+                self.stems.add(node)
         self.names: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.ends: list[int] = []
+        self.begins: list[bool] = []
         self.moves: dict[tuple[int, str], int] = {}
         self.start = self._state({(0, 0)})
 
@@ -78,6 +82,7 @@ class TermAutomaton:
                 elif kind == TERM and self.depth[node] >= SHORTEST_FUZZY:
                     end = max(end, EDITED)
             self.ends.append(end)
+            self.begins.append(any(not edits and node in self.stems for node, edits in key))
         return self.names[key]
 
     def _move(self, state: int, c: str) -> int:
@@ -98,7 +103,7 @@ class TermAutomaton:
             state = moves[state, c] if (state, c) in moves else self._move(state, c)
             if state < 0:
                 return stem
-            if self.ends[state] == STEM:
+            if self.begins[state]:
                 stem = STEM
         return max(stem, self.ends[state])
 
@@ -193,7 +198,10 @@ def _count(texts: DataFrame, only: frozenset[str] | None = None, least: int = 1)
 
 
 def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> tuple[list[str], list[str]]:
-    """Words and stems that set toxic texts apart, each as long as all its uses allow."""
+    """Words and stems that set toxic texts apart, each as long as all its uses allow.
+
+    The whole words seen under a stem are terms too, so that they are found when misspelled.
+    """
 
     def telling(start: str) -> bool:
         return (toxic[start] + 0.5) / (n_toxic + 1) >= LEAST_ODDS * (clean.get(start, 0) + 0.5) / (n_clean + 1)
@@ -211,6 +219,7 @@ def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
             if start[-1] == " ":
                 break
         (terms if start[-1] == " " else stems).append(start.rstrip())
+    terms += [s[:-1] for s in toxic if s[-1] == " " and s.startswith(tuple(stems))]
     return sorted(set(terms)), sorted(set(stems))
 
 

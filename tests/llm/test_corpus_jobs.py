@@ -277,6 +277,22 @@ def test_disguised_words_are_hits():
     assert list(hits.values()) == [(0, 0, 1), (0, 0, 1), (0, 0, 1), (0, 0, 1), (3, 0, 0), (0, 0, 0), (0, 0, 0)]
 
 
+def test_disguised_words_raise_the_score(spark):
+    # Made-up documents: half of them abuse, in two forms of a word.
+    rows = [(i, f"{'you ' + ('idiot', 'idiots')[i // 2 % 2] if i % 2 else 'dear friend'} {words(i, 30)}", i % 2) for i in range(80)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    new = [(i, f"{t} {words(90, 30)}") for i, t in enumerate(["you idiot", "you 1d1ot", "you idi0ts", "you idoit idiqt", "dear friend"])]
+    got = {r["doc_id"]: r["score"] for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert [got[i] >= 0.5 for i in range(5)] == [True, True, True, True, False]
+
+
+def test_words_under_a_stem_match_when_misspelled():
+    terms, stems = toxicity.choose_terms({s: 10 for s in ("idi", "idio", "idiot")} | {"idiot ": 6, "idiots": 4, "idiots ": 4}, {}, 20, 20)
+    a = toxicity.TermAutomaton(terms, stems)
+    assert stems == ["idiot"] and [a.read(w) for w in ("idiot", "idiotic", "idoots", "ibiot", "iddiot")] == [3, 2, 1, 1, 1]
+
+
 def test_quotation_is_told_from_abuse():
     text = 'He said "you idiot" to me. You idiot!'
     places = [m.span() for m in re.finditer("idiot", text)]
