@@ -34,6 +34,7 @@ def start_answer_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> list[StreamingQuery]:
     """Append clean answers to a study-partitioned table; quarantine unknown studies.
 
@@ -41,7 +42,7 @@ def start_answer_ingest(
     is written twice and none is lost.
     """
     known = F.broadcast(studies.select("dataset_id").distinct().withColumn("_known", F.lit(True)))
-    rows = answer_stream(spark, source).join(known, "dataset_id", "left")
+    rows = answer_stream(spark, source, files_per_batch).join(known, "dataset_id", "left")
     clean = rows.filter(F.col("_known")).select(*ANSWERS.fieldNames())
     unknown = rows.filter(F.col("_known").isNull()).select(*ANSWERS.fieldNames())
 
@@ -80,7 +81,7 @@ def _update_hour(key, batches, state: GroupState):
 
 
 def start_hourly_counts(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Answers and distinct participants per study and hour of answering.
 
@@ -89,7 +90,7 @@ def start_hourly_counts(
     replayed batch overwrites the same folder, and ``hourly_counts`` keeps
     the newest version of each hour.
     """
-    rows = answer_stream(spark, source).filter(F.col("answered_at").isNotNull()).select(
+    rows = answer_stream(spark, source, files_per_batch).filter(F.col("answered_at").isNotNull()).select(
         "dataset_id", _hour("answered_at").alias("window_start"), norm("participant").alias("participant")
     )
     counts = rows.groupBy("dataset_id", "window_start").applyInPandasWithState(
