@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beepframe.llm.common import shuffle_partitions
 from beepframe.session import checkpointed
 
-#: Rows of a stored block, and stored blocks that one task scans for a query block.
+#: Rows of a stored block, and most stored blocks that one task scans for a query block.
 BLOCK_ROWS, RUN = 8192, 16
 #: Marks a place that no row has taken; smaller than any score.
 NONE = -(1 << 62)
@@ -99,10 +99,11 @@ def scan(asked: DataFrame, stored: DataFrame, search: Callable[[dict], object],
     """
     spark = stored.sparkSession
     last = [max(df.agg(F.max("place")).first()[0] or 0, 0) for df in (asked, stored)]
-    runs = last[1] // RUN
+    length = max(1, min(RUN, (last[0] + 1) * (last[1] + 1) // shuffle_partitions(spark)))
+    runs = last[1] // length
     queries = asked.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs)))).withColumnRenamed("place", "query_place")
     blocks = stored.withColumn("query_place", F.explode(F.sequence(F.lit(0), F.lit(last[0])))).withColumn(
-        "run", (F.col("place") / RUN).cast("int")
+        "run", (F.col("place") / length).cast("int")
     )
     met = (
         queries.withColumn("place", F.lit(-1))
