@@ -1,24 +1,25 @@
 """Loading raw answers into the clean, de-duplicated answer store.
 
-The store is Parquet partitioned by study. Writes use dynamic partition
-overwrite, so a job touches only the studies present in its input, and
-every write is computed from inputs that a rerun reproduces exactly, so a
-rerun after a failure converges to the same table.
+The store is Parquet partitioned by study. A full load replaces the studies
+present in its input; daily loads are merged into a versioned table, whose
+readers never see half a merge. Every write is computed from inputs that a
+rerun reproduces exactly, so a rerun after a failure gives the same table.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beepframe.operators.answers import distinct_answers
-from beepframe.session import exists, remove_tree, touch, work_dir
+from beepframe.session import checkpointed, work_dir
 from beepframe.sources.tables import ANSWERS, Tables
+from beepframe.sources.versions import StudyTable
 
 # Merges that a whole history of daily loads is cut into.
 RUNS = 3
+# Writes that a study's rows may be spread over before a merge writes the study anew.
+MOST_WRITES = 30
 
 
 def split_known(answers: DataFrame, studies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,86 +69,53 @@ def ingest_answers(spark: SparkSession, root: str) -> DataFrame:
     return split_known(t.answers, t.studies)[0]
 
 
+def answer_table(spark: SparkSession, path: str) -> StudyTable:
+    """The answer table that loads are merged into."""
+    return StudyTable(spark, path, ANSWERS)
+
+
 def _row_hash():
     return F.xxhash64(*[F.col(c) for c in ANSWERS.fieldNames()])
 
 
-def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_col: str, load_id: str) -> None:
+def merge_loads(spark: SparkSession, table_path: str, loads: DataFrame, order_col: str) -> None:
     """Upsert one or more loads into the stored table, keyed by answer_id.
 
     Later loads (by ``order_col``) replace earlier rows with the same
-    answer_id, exactly as merging the loads one after another would.
-
-    The stored side is read only as (study, answer_id, row hash) of the
-    studies the loads touch, so a daily load never scans or rewrites the
-    whole table:
-
-    - rows with a new answer_id are appended as new files (one job, whose
-      files become visible only when it commits);
-    - only studies where a stored answer_id arrives with different values
-      are rewritten: their merged partitions are first written in full to a
-      staging folder named after ``load_id`` and then copied over the table.
-      A merge that finds an uncopied stage of its load finishes that copy
-      first; a copied stage is never used again.
-
-    Merging a load a second time finds nothing new and nothing changed, and
-    running a merge again after a failure finishes it without duplicates.
+    answer_id, exactly as merging the loads one after another would. An answer
+    belongs to the same study in every load.
+
+    The stored side is read only as (answer_id, row hash) of the studies the
+    loads touch, so a daily load never scans or rewrites the whole table. New
+    rows are added as new files. Only studies where a stored answer arrives with
+    other values, or whose rows are spread over more than ``MOST_WRITES`` writes,
+    are written anew. All of it is published as one version: readers see the
+    table before the merge or after it. Merging a load a second time, also after
+    a failure, finds nothing new and changes nothing.
     """
+    table = answer_table(spark, table_path)
     latest = (
         loads.groupBy("answer_id")
         .agg(F.max_by(F.struct(*ANSWERS.fieldNames()), F.col(order_col)).alias("_r"))
         .select("_r.*")
     )
-    if not exists(spark, table_path):
-        write_partitioned(latest, table_path)
+    held = table.writes()
+    if not held:
+        table.publish(added=latest)
         return
-    stage = _next_stage(spark, table_path, load_id)
-    if exists(spark, f"{stage}/_STAGED"):
-        _copy_stage(spark, stage, table_path)
-        stage = _next_stage(spark, table_path, load_id)
     touched = F.broadcast(latest.select("dataset_id").distinct())
-
-    def stored() -> DataFrame:
-        # listed anew on every call, so a rewrite in between is seen
-        return (
-            read_answer_table(spark, table_path)
-            .join(touched, "dataset_id", "left_semi")
-            .select("answer_id", _row_hash().alias("_stored"))
-        )
-
-    keyed = latest.withColumn("_h", _row_hash())
-    changed = keyed.join(stored(), "answer_id").filter(F.col("_h") != F.col("_stored")).select("dataset_id").distinct()
+    stored = table.read().join(touched, "dataset_id", "left_semi").select("answer_id", _row_hash().alias("_stored"))
+    compared = latest.withColumn("_new", _row_hash()).join(stored, "answer_id", "left").filter("_stored is null or _stored != _new")
+    news = checkpointed(compared, "merge-news")
     # study ids only: bounded by the number of studies
-    changed_ids = [r.dataset_id for r in changed.collect()]
-    if changed_ids:
-        _rewrite_studies(spark, table_path, latest.filter(F.col("dataset_id").isin(changed_ids)), changed_ids, stage)
-    fresh = latest.join(stored().select("answer_id"), "answer_id", "left_anti")
-    fresh.select(*ANSWERS.fieldNames()).hint("rebalance", "dataset_id").write.mode(
-        "append"
-    ).partitionBy("dataset_id").parquet(table_path)
-
-
-def _rewrite_studies(spark: SparkSession, table_path: str, latest: DataFrame, studies: list[str], stage: str) -> None:
-    """Replace the partitions of ``studies`` with stored rows updated by ``latest``."""
-    current = read_answer_table(spark, table_path).filter(F.col("dataset_id").isin(studies))
-    merged = current.join(latest.select("answer_id"), "answer_id", "left_anti").unionByName(latest)
-    write_partitioned(merged, stage)
-    touch(spark, f"{stage}/_STAGED")
-    _copy_stage(spark, stage, table_path)
-    remove_tree(spark, stage)
-
-
-def _next_stage(spark: SparkSession, table_path: str, load_id: str) -> str:
-    """The load's stage that is complete but not copied, else a folder that doesn't exist yet."""
-    for n in itertools.count():
-        stage = f"{table_path.rstrip('/')}_staging/{load_id}-{n}"
-        if not exists(spark, stage) or exists(spark, f"{stage}/_STAGED") and not exists(spark, f"{stage}/_COPIED"):
-            return stage
-
-
-def _copy_stage(spark: SparkSession, stage: str, table_path: str) -> None:
-    write_partitioned(read_answer_table(spark, stage), table_path)
-    touch(spark, f"{stage}/_COPIED")
+    arrived = news.groupBy("dataset_id").agg(F.count("_stored").alias("n_changed")).collect()
+    anew = [r["dataset_id"] for r in arrived if r["n_changed"] or len(held.get(r["dataset_id"], [])) >= MOST_WRITES]
+    is_anew = F.col("dataset_id").isin(anew)
+    current = table.read(studies=anew).join(news.select("answer_id"), "answer_id", "left_anti")
+    table.publish(
+        added=news.filter(~is_anew) if len(anew) < len(arrived) else None,
+        replaced=current.unionByName(news.filter(is_anew).select(*ANSWERS.fieldNames())) if anew else None,
+    )
 
 
 def utc_date(c: str):
@@ -158,15 +126,15 @@ def utc_date(c: str):
 def merge_answers_into_panel(spark: SparkSession, root: str) -> DataFrame:
     """Merge the daily loads (UTC date of loaded_at) into a new answer table, in date order.
 
-    Neighbouring days go through one merge, ``RUNS`` in all, which gives the
-    same table as merging every day alone; the table then holds one row per
-    distinct answer_id.
+    A history of loads is caught up in ``RUNS`` merges of neighbouring days, each
+    day whole in one of them, which gives the same table as merging every day
+    alone; the table then holds one row per distinct answer_id.
     """
     loads = Tables(spark, root).answers.withColumn("_load", utc_date("loaded_at"))
     day = F.unix_date("_load").cast("double")
     edges = loads.select(day.alias("d")).approxQuantile("d", [i / RUNS for i in range(1, RUNS)], 0.01)
     bounds = [-float("inf"), *sorted(set(edges)), float("inf")]
     path = work_dir(spark, "answer-table")
-    for n, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        merge_loads(spark, path, loads.filter((day > low) & (day <= high)), "_load", f"run-{n}")
-    return read_answer_table(spark, path)
+    for low, high in zip(bounds, bounds[1:]):
+        merge_loads(spark, path, loads.filter((day > low) & (day <= high)), "_load")
+    return answer_table(spark, path).read()

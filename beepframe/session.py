@@ -85,19 +85,16 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any file system Spark can reach."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
     fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself (staging output), recursively."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to mark staged output as complete)."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+def rename_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step; fails if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_path(spark, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files.rename(jvm.org.apache.hadoop.fs.Path(source), p, options)

@@ -9,6 +9,7 @@ from beepframe.functions.names import clean_name, unique_names
 from beepframe.operators.ranking import rank_within
 from beepframe.plans import ingest
 from beepframe.session import work_dir
+from beepframe.sources import versions
 from beepframe.sources.exports import participant_files
 from beepframe.sources.tables import ANSWERS
 from beepframe.streaming import answers as live
@@ -59,22 +60,51 @@ def test_a_file_that_arrives_late_is_stored_whole(spark):
     assert sorted(r["answer_id"] for r in ingest.read_answer_table(spark, f"{base}/table").collect()) == [1, 2, 3, 4]
 
 
-def test_a_failed_copy_loses_nothing(spark, monkeypatch):
+def test_a_merge_is_seen_whole_or_not_at_all(spark, monkeypatch):
     path = work_dir(spark, "merged")
+    table = ingest.answer_table(spark, path)
 
-    def merge(rows, load_id):
-        ingest.merge_loads(spark, path, frame(spark, rows).withColumn("_load", F.lit(1)), "_load", load_id)
+    def merge(*rows):
+        ingest.merge_loads(spark, path, frame(spark, list(rows)).withColumn("_load", F.lit(1)), "_load")
 
-    def stored():
-        return {r["answer_id"]: r["raw"] for r in ingest.read_answer_table(spark, path).collect()}
+    def stored(version=None):
+        return {r["answer_id"]: r["raw"] for r in table.read(version).collect()}
 
-    merge([answer(1), answer(2)], "first")
-    whole = ingest._copy_stage
-    monkeypatch.setattr(ingest, "_copy_stage", lambda *a: (_ for _ in ()).throw(OSError("made-up failure")))
+    merge(answer(1), answer(2))
+    reader = table.read()
+    rename = versions.rename_new
+    seen = []
+    monkeypatch.setattr(versions, "rename_new", lambda *a: seen.append(stored()) or (_ for _ in ()).throw(OSError("made-up failure")))
     with pytest.raises(OSError):
-        merge([answer(1, "7")], "again")
-    monkeypatch.setattr(ingest, "_copy_stage", whole)
-    merge([answer(1, "7")], "again")
-    merge([answer(3)], "other")
-    merge([answer(2, "8")], "again")
-    assert stored() == {1: "7", 2: "8", 3: "1"}
+        merge(answer(1, "7"), answer(3))
+    # All files of the merge are written by then, but none belongs to the table yet.
+    assert seen == [{1: "1", 2: "1"}] and stored() == {1: "1", 2: "1"} and table.version() == 1
+    monkeypatch.setattr(versions, "rename_new", rename)
+    merge(answer(1, "7"), answer(3))
+    assert stored() == {1: "7", 2: "1", 3: "1"} and stored(1) == {1: "1", 2: "1"}
+    assert {r["answer_id"]: r["raw"] for r in reader.collect()} == {1: "1", 2: "1"}  # opened before the merge
+    merge(answer(1, "7"), answer(3))
+    assert table.version() == 2
+
+
+def test_a_study_in_many_writes_is_written_anew(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "MOST_WRITES", 2)
+    path = work_dir(spark, "merged")
+    for n in range(1, 5):
+        ingest.merge_loads(spark, path, frame(spark, [answer(n)]).withColumn("_load", F.lit(n)), "_load")
+    table = ingest.answer_table(spark, path)
+    assert [len(w) for w in table.writes().values()] == [2] and table.read().count() == 4
+
+
+def test_study_names_and_second_writers(spark, monkeypatch):
+    table = versions.StudyTable(spark, work_dir(spark, "versions"), "dataset_id string, n int")
+    assert table.read().count() == 0 and table.version() == 0
+    names = ["0001", "0001 ", "a/b=%c", "é", None]
+    rows = spark.createDataFrame([(s, n) for n, s in enumerate(names)], "dataset_id string, n int")
+    table.publish(added=rows)
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, rows.collect()))
+    table.publish(replaced=rows.where("n = 2").withColumn("n", F.lit(9)), studies=["0001"])
+    assert sorted(r["n"] for r in table.read().collect()) == [1, 3, 4, 9]
+    monkeypatch.setattr(table, "version", lambda: 1)  # a writer that started before the last version
+    with pytest.raises(Exception, match="exists"):
+        table.publish(added=rows)

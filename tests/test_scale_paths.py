@@ -79,16 +79,16 @@ def test_merge_is_idempotent(spark):
     table = tempfile.mkdtemp(prefix="merge-") + "/table"
     day1 = a.filter(F.col("answer_id") <= 3)
     day2 = a.filter(F.col("answer_id") > 2)  # overlaps day 1 by one row
-    I.merge_loads(spark, table, day1, "_load", "day1")
-    I.merge_loads(spark, table, day2, "_load", "day2")
-    first = sorted(I.read_answer_table(spark, table).collect())
-    I.merge_loads(spark, table, day2, "_load", "day2-again")
-    again = sorted(I.read_answer_table(spark, table).collect())
+    I.merge_loads(spark, table, day1, "_load")
+    I.merge_loads(spark, table, day2, "_load")
+    first = sorted(I.answer_table(spark, table).read().collect())
+    I.merge_loads(spark, table, day2, "_load")
+    again = sorted(I.answer_table(spark, table).read().collect())
     assert first == again and len(first) == 6
     # a later load that changes a stored row replaces it, and only its study is rewritten
     fixed = day2.filter(F.col("answer_id") == 4).withColumn("raw", F.lit("7")).withColumn("_load", F.lit("2024-02-01").cast("date"))
-    I.merge_loads(spark, table, fixed, "_load", "fix")
-    rows = {r.answer_id: r.raw for r in I.read_answer_table(spark, table).collect()}
+    I.merge_loads(spark, table, fixed, "_load")
+    rows = {r.answer_id: r.raw for r in I.answer_table(spark, table).read().collect()}
     assert len(rows) == 6 and rows[4] == "7" and rows[5] == "4"
 
 
