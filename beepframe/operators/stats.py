@@ -12,19 +12,21 @@ large share of all answers:
    ranges and answer peaks. Its windows are keyed by participant and item
    and only see distinct values, which a rating scale bounds.
 4. Item-level results aggregate the per-person table, which has one row per
-   participant and item; exact quantiles use a distributed rank.
+   participant and item; exact quantiles come from histograms.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beepframe.functions.columns import answer_value, finite, norm, round4
 from beepframe.operators.answers import distinct_answers
-from beepframe.operators.ranking import rank_within
+from beepframe.operators.quantiles import exact_quantiles
 from beepframe.session import checkpointed
 
 ITEM_KEY = ["dataset_id", "item"]
@@ -36,6 +38,8 @@ MIN_OBS = 5
 MIN_PARTICIPANTS = 3
 MAX_DOTS = 150
 GRID_POINTS = 100
+# Density curves: bins per bandwidth, terms kept of each bin, and the distance in bandwidths at which a kernel counts as 0.
+BINS_PER_BANDWIDTH, KERNEL_TERMS, KERNEL_REACH = 8, 10, 20
 
 
 def rating_items(coding_sheet: DataFrame) -> DataFrame:
@@ -47,8 +51,23 @@ def rating_items(coding_sheet: DataFrame) -> DataFrame:
     )
 
 
-def rating_answers(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
-    """Rating-item answers with their numeric value; export copies not yet removed."""
+def documented_studies(metadata_docs: DataFrame) -> DataFrame:
+    """dataset_id of every study with a stored metadata document that is valid JSON."""
+    readable = F.try_parse_json("raw").isNotNull()
+    return metadata_docs.where(readable).select(F.regexp_extract("file_name", "^(.*?)_", 1).alias("dataset_id")).distinct()
+
+
+# Columns of an export that record how a prompt went, not what was answered.
+ADMIN_COLUMNS = ["id", "day", "beep", "scheduled", "issued", "response", "duration", "time", "date", "time_ms", "sent", "expired"]
+
+
+def observed_items(answers: DataFrame) -> DataFrame:
+    """(dataset_id, item) of everything a study's answers hold but administrative columns."""
+    return answers.select("dataset_id", norm("item").alias("item")).where(~F.col("item").isin(ADMIN_COLUMNS)).distinct()
+
+
+def item_answers(answers: DataFrame, items: DataFrame) -> DataFrame:
+    """Answers to ``items`` with their numeric value; export copies not yet removed."""
     projected = answers.select(
         "answer_id",
         "dataset_id",
@@ -57,12 +76,12 @@ def rating_answers(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
         norm("item").alias("item"),
         answer_value("raw").alias("value"),
     )
-    return projected.join(F.broadcast(rating_items(coding_sheet)), ITEM_KEY, "left_semi")
+    return projected.join(items, ITEM_KEY, "left_semi")
 
 
 def observations(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
     """Long rating-item answers, keeping missing ones as null values, each export row once."""
-    return distinct_answers(rating_answers(answers, coding_sheet))
+    return distinct_answers(item_answers(answers, rating_items(coding_sheet)))
 
 
 def study_participants(answers: DataFrame) -> DataFrame:
@@ -275,49 +294,21 @@ def long_statistics(persons: DataFrame) -> DataFrame:
 
 
 def stat_summary(long: DataFrame) -> DataFrame:
-    """Exact type-7 quantiles per (item, statistic) using a distributed rank.
-
-    Position of the p-quantile is 1 + (n - 1)p; the two order statistics
-    around it are picked by rank, so no group is ever gathered into one task.
-    """
+    """Exact type-7 median, quartiles and spread per (item, statistic); null with fewer than two values."""
     key = [*ITEM_KEY, "statistic"]
-    counts = long.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.stddev_samp("v").alias("sd_v"),
-        F.min("v").alias("min_v"),
-        F.max("v").alias("max_v"),
-    )
-    ranked = rank_within(long, key, ["v", "participant"], name="_r")
-    r = ranked.join(F.broadcast(counts.select(*key, "n_values")), key)
-    aggs = []
-    for p, tag in ((0.25, "q1"), (0.5, "q2"), (0.75, "q3")):
-        pos = 1 + (F.col("n_values") - 1) * F.lit(p)
-        lo = F.floor(pos)
-        aggs.append(F.max(F.when(F.col("_r") == lo, F.col("v"))).alias(f"{tag}_a"))
-        aggs.append(F.max(F.when(F.col("_r") == lo + 1, F.col("v"))).alias(f"{tag}_b"))
-        aggs.append(F.max(pos - lo).alias(f"{tag}_f"))
-    picked = r.groupBy(*key).agg(*aggs)
-
-    def q(tag: str) -> Column:
-        a, b, f = F.col(f"{tag}_a"), F.col(f"{tag}_b"), F.col(f"{tag}_f")
-        return F.when(f > 0, a + f * (b - a)).otherwise(a)
-
-    out = counts.join(picked, key).select(
-        *key,
-        "n_values",
-        "sd_v",
-        "min_v",
-        "max_v",
-        q("q1").alias("q1"),
-        q("q2").alias("q2"),
-        q("q3").alias("q3"),
+    counts = checkpointed(
+        long.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n_values"),
+            F.stddev_samp("v").alias("sd_v"),
+            F.min("v").alias("min_v"),
+            F.max("v").alias("max_v"),
+        ),
+        "value-counts",
     )
-    enough = F.col("n_values") >= 2
-    return (
-        out.withColumn("median", F.when(enough, F.col("q2")))
-        .withColumn("iqr", F.when(enough, F.col("q3") - F.col("q1")))
-        .withColumn("q1", F.when(enough, F.col("q1")))
-        .withColumn("q3", F.when(enough, F.col("q3")))
+    quartiles = exact_quantiles(long, key, "v", counts, [0.25, 0.5, 0.75])
+    q = [F.when(F.col("n_values") >= 2, F.col("quantiles")[i]) for i in range(3)]
+    return counts.join(quartiles, key).select(
+        *counts.columns, q[0].alias("q1"), q[1].alias("q2"), q[2].alias("q3"), q[1].alias("median"), (q[2] - q[0]).alias("iqr")
     )
 
 
@@ -354,22 +345,39 @@ def density_grid(summary: DataFrame) -> DataFrame:
 def density_curves(long: DataFrame, grid: DataFrame) -> DataFrame:
     """Gaussian kernel density at 100 even points of each span.
 
-    Grid parameters (one row per item and statistic, bounded by the coding
-    sheet) are broadcast to the per-person values; each value contributes to
-    the 100 points and the sums are partially aggregated before the shuffle,
-    so a large item never lands in a single task.
+    Values are first summed up in bins an eighth of the bandwidth wide, before any
+    shuffle, so the rows that meet the 100 points depend on the span and not on
+    the number of persons. For a value d beside its bin's centre, at t from there,
+    the kernel is phi(t - d) = phi(t) exp(-d^2/2) exp(td). Each bin keeps the sums
+    of exp(-d^2/2) d^m / m!, the terms of exp(td), so curves stay exact to about
+    11 digits.
     """
     key = [*ITEM_KEY, "statistic"]
-    pts = F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))
-    rows = long.join(F.broadcast(grid), key).select(
-        *key, "v", "h", "x_lo", "x_hi", "n_values", F.explode(pts).alias("point")
+    own = [*key, "h", "x_lo", "x_hi", "n_values"]
+    at = (F.col("v") - F.col("x_lo")) / F.col("h")
+    near = (at > -KERNEL_REACH) & (at < (F.col("x_hi") - F.col("x_lo")) / F.col("h") + KERNEL_REACH)
+    d = F.col("_at") - F.col("_bin") / BINS_PER_BANDWIDTH
+    terms = [F.sum(F.exp(-d * d / 2) * F.pow(d, F.lit(m)) / math.factorial(m)).alias(f"_s{m}") for m in range(KERNEL_TERMS)]
+    bins = (
+        long.join(grid, key)
+        .where(near)
+        .select(*own, at.alias("_at"), F.round(at * BINS_PER_BANDWIDTH).alias("_bin"))
+        .groupBy(*own, "_bin")
+        .agg(*terms)
     )
+    rows = bins.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
+    t = F.col("point") * (F.col("x_hi") - F.col("x_lo")) / (GRID_POINTS - 1) / F.col("h") - F.col("_bin") / BINS_PER_BANDWIDTH
+    series = F.lit(0.0)
+    for m in reversed(range(KERNEL_TERMS)):
+        series = series * F.col("_t") + F.col(f"_s{m}")
+    # Beyond the kernel's reach the density is 0, where the short series no longer holds.
+    height = F.when(F.abs("_t") < KERNEL_REACH, F.exp(-F.col("_t") * F.col("_t") / 2) * series).otherwise(0.0)
     x = F.col("x_lo") + F.col("point") * (F.col("x_hi") - F.col("x_lo")) / (GRID_POINTS - 1)
-    z = (x - F.col("v")) / F.col("h")
-    phi = F.exp(-0.5 * z * z) / F.sqrt(F.lit(2 * 3.141592653589793))
-    return rows.groupBy(*key, "point").agg(
-        F.first(x).alias("x"),
-        (F.sum(phi) / F.first("n_values") / F.first("h")).alias("y"),
+    return (
+        rows.withColumn("_t", t)
+        .groupBy(*own, "point")
+        .agg(F.sum(height).alias("_y"))
+        .select(*key, "point", x.alias("x"), (F.col("_y") / math.sqrt(2 * math.pi) / F.col("n_values") / F.col("h")).alias("y"))
     )
 
 
@@ -399,12 +407,14 @@ def person_dots(persons: DataFrame, inclusion: DataFrame) -> DataFrame:
 class Descriptives:
     """All intermediate tables of one descriptive run.
 
-    Construction writes the per-person table (and per-study participant
-    counts) once; every other table is a lazy plan over them.
+    The rating items of the coding sheet are described, or ``items``
+    (dataset_id, item) if given. Construction writes the per-person table (and
+    per-study participant counts) once, and the per-statistic summary is written
+    when first asked for; every other table is a lazy plan over them.
     """
 
-    def __init__(self, answers: DataFrame, coding_sheet: DataFrame, materialize: bool = True):
-        raw_obs = rating_answers(answers, coding_sheet)
+    def __init__(self, answers: DataFrame, coding_sheet: DataFrame | None = None, items: DataFrame | None = None, materialize: bool = True):
+        raw_obs = item_answers(answers, rating_items(coding_sheet) if items is None else items)
         self.obs = distinct_answers(raw_obs)
         self.participants = study_participants(answers)
         self.freq = frequencies(raw_obs)
@@ -418,12 +428,13 @@ class Descriptives:
             per_study = checkpointed(per_study, "study-participants")
         self.person = person
         self.per_study = per_study
-        self.inclusion = item_inclusion(self.person, self.per_study)
+        inclusion = item_inclusion(self.person, self.per_study)
+        self.inclusion = checkpointed(inclusion, "inclusion") if materialize else inclusion
         self.included = included(self.person, self.inclusion)
         self.ranges = scale_range(self.included)
         self.props = floor_ceiling(self.included, self.ranges)
         self.persons = person_table(self.included, self.props)
-        self.long = long_statistics(self.persons)
+        self._values = self._summary = None
 
     def eligibility(self) -> DataFrame:
         return eligibility(self.obs, self.participants, self.person)
@@ -431,8 +442,17 @@ class Descriptives:
     def icc(self) -> DataFrame:
         return item_icc(self.included)
 
+    @property
+    def long(self) -> DataFrame:
+        """One row per person and statistic."""
+        if self._values is None:
+            self._values = checkpointed(long_statistics(self.persons), "person-values")
+        return self._values
+
     def summary(self) -> DataFrame:
-        return stat_summary(self.long)
+        if self._summary is None:
+            self._summary = checkpointed(stat_summary(self.long), "summary")
+        return self._summary
 
     def curves(self) -> DataFrame:
         return density_curves(self.long, density_grid(self.summary()))
