@@ -18,6 +18,7 @@ large share of all answers:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -52,9 +53,15 @@ def rating_items(coding_sheet: DataFrame) -> DataFrame:
 
 
 def documented_studies(metadata_docs: DataFrame) -> DataFrame:
-    """dataset_id of every study with a stored metadata document that is valid JSON."""
-    readable = F.try_parse_json("raw").isNotNull()
-    return metadata_docs.where(readable).select(F.regexp_extract("file_name", "^(.*?)_", 1).alias("dataset_id")).distinct()
+    """dataset_id of every study with a stored metadata document that is valid JSON.
+
+    A document's file name starts with the id and an underscore. The rest may hold
+    underscores too, so each beginning before one counts as an id.
+    """
+    parts = F.split("file_name", "_")
+    beginnings = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "_"))
+    named = metadata_docs.where(F.col("file_name").contains("_") & F.try_parse_json("raw").isNotNull())
+    return named.select(F.explode(beginnings).alias("dataset_id")).distinct()
 
 
 # Columns of an export that record how a prompt went, not what was answered.
@@ -434,7 +441,7 @@ class Descriptives:
         self.ranges = scale_range(self.included)
         self.props = floor_ceiling(self.included, self.ranges)
         self.persons = person_table(self.included, self.props)
-        self._values = self._summary = None
+        self._values = self._summary = self._items = None
 
     def eligibility(self) -> DataFrame:
         return eligibility(self.obs, self.participants, self.person)
@@ -460,37 +467,31 @@ class Descriptives:
     def dots(self) -> DataFrame:
         return person_dots(self.persons, self.inclusion)
 
+    def items(self) -> DataFrame:
+        """Counts, ICC, range and peak buckets of each kept item."""
+        if self._items is None:
+            parts = [self.icc(), self.ranges, mode_buckets(self.included)]
+            self._items = checkpointed(reduce(lambda a, b: a.join(b, ITEM_KEY, "left"), parts, self.inclusion), "items")
+        return self._items
+
     def report(self) -> DataFrame:
         """Flat item report: one row per kept item, values rounded to 4 places."""
-        summ = self.summary()
-        wide = summ.groupBy(*ITEM_KEY).agg(
-            *[
-                F.max(F.when(F.col("statistic") == s, F.col(part))).alias(f"{s}_{part}")
-                for s in STATISTICS
-                for part in ("median", "iqr")
-            ]
+        parts = ("median", "iqr")
+        wide = self.summary().groupBy(*ITEM_KEY).agg(
+            *[F.max(F.when(F.col("statistic") == s, F.col(part))).alias(f"{s}_{part}") for s in STATISTICS for part in parts]
         )
-        out = (
-            self.inclusion.join(self.icc(), ITEM_KEY, "left")
-            .join(self.ranges, ITEM_KEY, "left")
-            .join(mode_buckets(self.included), ITEM_KEY, "left")
-            .join(wide, ITEM_KEY, "left")
-        )
-        doubles = ["icc", "scale_min", "scale_max"] + [
-            f"{s}_{part}" for s in STATISTICS for part in ("median", "iqr")
-        ]
-        return out.select(
+        return self.items().join(wide, ITEM_KEY, "left").select(
             *ITEM_KEY,
             "n_included",
             "n_excluded",
             "n_too_few",
             "n_insufficient",
-            *[round4(c).alias(c) for c in doubles[:3]],
+            *[round4(c).alias(c) for c in ("icc", "scale_min", "scale_max")],
             "modes_1",
             "modes_2",
             "modes_3",
             "modes_4plus",
-            *[round4(c).alias(c) for c in doubles[3:]],
+            *[round4(c).alias(c) for c in (f"{s}_{part}" for s in STATISTICS for part in parts)],
         )
 
     def documents(self) -> DataFrame:
@@ -510,7 +511,6 @@ class Descriptives:
         stats = blocks.groupBy(*ITEM_KEY).agg(
             F.struct(*[F.max(F.when(F.col("statistic") == s, F.col("block"))).alias(s) for s in STATISTICS]).alias("stats")
         )
-        inc = self.inclusion
         reasons = F.map_from_arrays(
             F.array(F.lit("too_few_obs"), F.lit("insufficient_variance")),
             F.array(F.col("n_too_few"), F.col("n_insufficient")),
@@ -522,10 +522,11 @@ class Descriptives:
                 F.struct(*[F.transform(s, lambda x: round4(x)).alias(s) for s in STATISTICS]),
             ).alias("person_dots"),
         )
+        buckets = F.map_from_arrays(
+            F.array(*[F.lit(b) for b in ("1", "2", "3", "4+")]), F.array("modes_1", "modes_2", "modes_3", "modes_4plus")
+        )
         return (
-            inc.join(self.icc(), ITEM_KEY, "left")
-            .join(self.ranges, ITEM_KEY, "left")
-            .join(mode_histogram(self.included), ITEM_KEY, "left")
+            self.items()
             .join(stats, ITEM_KEY, "left")
             .join(dots, ITEM_KEY, "left")
             .select(
@@ -536,7 +537,7 @@ class Descriptives:
                 round4("icc").alias("icc"),
                 "icc_singular",
                 F.array(F.col("scale_min"), F.col("scale_max")).alias("empirical_scale_range"),
-                "mode_counts",
+                F.map_filter(buckets, lambda k, v: v > 0).alias("mode_counts"),
                 "stats",
                 "person_dots",
             )

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beepframe.operators import stats
-from beepframe.session import work_dir
 from beepframe.sources.tables import Tables
 
 ITEM_KEY = stats.ITEM_KEY
@@ -178,14 +177,3 @@ def rerun_descriptives_for_datasets(
     first = t.studies.select("dataset_id").orderBy("dataset_id").limit(first_n)
     ids = first.unionByName(spark.createDataFrame([(i,) for i in extra_ids], "dataset_id string"))
     return rerun_descriptives(t.answers, t.coding_sheet, t.studies, ids, report_path)
-
-
-def item_index_of_run(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
-    """Store this run's item reports and list the report folder's index.
-
-    Reports that earlier runs left in ``report_path`` for other studies stay in
-    the index. Without a path the folder is a fresh one.
-    """
-    path = report_path or work_dir(spark, "item-reports")
-    write_item_reports(item_documents(spark, root), path)
-    return item_index(spark, path)

@@ -1,13 +1,16 @@
 """Storing jobs write what they promise and return the rows of the plain jobs; wide exports become a panel."""
 
+import datetime
 import glob
 import os
 
 from pyspark.sql import functions as F
 
 from beepframe.operators import quality as Q
-from beepframe.plans import catalog, descriptives, exports, ingest, publish, sessions, similarity
-from beepframe.sources.tables import Tables
+from beepframe.operators import stats
+from beepframe.plans import catalog, descriptives, exports, ingest, publish, reports, sessions, similarity
+from beepframe.sources.tables import ANSWERS, Tables
+from builders import coding_sheet
 
 
 def _rows(df):
@@ -43,11 +46,42 @@ def test_reports_annotations_and_neighbours_are_stored(spark, data_root, tmp_pat
     assert lists.select(F.sum(F.size("neighbors"))).first()[0] == edges.count()
 
 
-def test_item_index_keeps_earlier_runs(spark, data_root, tmp_path):
-    earlier = descriptives.item_documents(spark, os.path.join(data_root, "sf0.001")).withColumn("dataset_id", F.lit("earlier"))
-    descriptives.write_item_reports(earlier, str(tmp_path / "reports"))
-    index = descriptives.item_index_of_run(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "reports"))
-    assert index.where("dataset_id = 'earlier'").count() == index.where("dataset_id != 'earlier'").count() > 0
+def test_index_keeps_reports_of_earlier_runs(spark, tmp_path):
+    at = [datetime.datetime(2020 + year, 6, 1, tzinfo=datetime.timezone.utc) for year in range(3)]
+
+    def load(study, year, offset):
+        """Made-up answers of four people, who vary more with every load."""
+        sent = at[year].replace(tzinfo=None)
+        return [
+            (offset + 10 * p + i, study, f"p{p}", f"s{year}{i}", "calm", str(1 + (i + p * year) % 5), sent, sent, True, at[year])
+            for p in range(4) for i in range(6)
+        ]
+
+    answers = spark.createDataFrame(load("0001", 0, 0) + load("0002", 0, 100) + load("0002", 1, 200) + load("0003", 2, 300), ANSWERS)
+    sheet = coding_sheet(spark, [("0001", 1, "calm", "rating_scale", "5", "")]).drop("dataset_id")
+    sheet = sheet.withColumn("dataset_id", F.explode(F.array(*[F.lit(s) for s in ("0001", "0002", "0003")])))
+    store = str(tmp_path / "reports")
+
+    def run(year):
+        edges = [datetime.datetime(y, 1, 1, tzinfo=datetime.timezone.utc) for y in (year, year + 1)]
+        reports.update_reports(answers, sheet, store, year, *edges)
+        return {r["dataset_id"]: tuple(r)[1:] for r in reports.report_store(spark, store).read().collect()}
+
+    first, second, third = run(2020), run(2021), run(2022)
+    assert [sorted(s) for s in (first, second, third)] == [["0001", "0002"]] * 2 + [["0001", "0002", "0003"]]
+    assert third["0001"] == first["0001"] and first["0001"][-2:] == (2020, 2020)
+    assert third["0002"] == second["0002"] != first["0002"] and third["0002"][-2:] == (2020, 2021)
+    assert run(2022) == third
+    whole = stats.Descriptives(answers, sheet).report().select("dataset_id", "item", "n_included", "n_excluded", "icc").collect()
+    assert {r["dataset_id"]: tuple(r)[1:] for r in whole} == {s: own[:-2] for s, own in third.items()}
+
+
+def test_studies_without_readable_documents(spark):
+    docs = [("0001_a_b_metadata.json", "{}"), ("0002_c_metadata.json", '{"features": ['), ("0003.json", "{}"), ("0004_d.json", None)]
+    found = stats.documented_studies(spark.createDataFrame(docs, "file_name string, raw string"))
+    assert "0001" in {r[0] for r in found.collect()} and not {"0002", "0003", "0004"} & {r[0] for r in found.collect()}
+    rows = spark.createDataFrame([("0002", " Day "), ("0002", "time_ms"), ("0002", "Daytime"), ("0002", "x")], "dataset_id string, item string")
+    assert sorted(r["item"] for r in stats.observed_items(rows).collect()) == ["daytime", "x"]
 
 
 def test_audit_reports_a_faulty_recode(spark):
