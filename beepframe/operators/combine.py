@@ -137,3 +137,29 @@ def column_presence_of_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return pairs.groupBy("column").agg(
         F.count(F.lit(1)).alias("n_tables"), F.array_sort(F.collect_list("table")).alias("tables")
     )
+
+
+def merge_daily_survey(momentary: DataFrame, daily: DataFrame, beeps_per_day: DataFrame) -> DataFrame:
+    """Put an end-of-day survey into a momentary panel, in place of its empty evening rows.
+
+    ``momentary`` holds (dataset_id, participant, session, day, beep, values);
+    a row without a session and without any value is a placeholder. ``daily``
+    holds (dataset_id, participant, day, values), one row per day answered.
+    ``beeps_per_day`` holds (dataset_id, beeps). A day's survey becomes its beep
+    after the last scheduled one. All placeholders go, whether or not a survey
+    came in; sessions that were really sent then stay. ``counter`` numbers the
+    prompts over the days, surveys included, and is null where a study's number
+    of beeps is unknown, as is the survey's beep.
+    """
+    empty = F.col("session").isNull() & (F.col("values").isNull() | F.forall(F.map_values("values"), lambda v: v.isNull()))
+    sent = momentary.where(~empty).withColumn("survey", F.lit("momentary"))
+    evening = daily.withColumns({"survey": F.lit("daily"), "session": F.lit(None).cast("string"), "beep": F.lit(None).cast("int")})
+    slots = F.col("beeps") + 1
+    beep = F.when(F.col("survey") == "daily", slots).otherwise(F.col("beep"))
+    return (
+        sent.unionByName(evening)
+        .join(beeps_per_day, "dataset_id", "left")
+        .withColumn("beep", beep.cast("int"))
+        .withColumn("counter", ((F.col("day") - 1) * slots + F.col("beep")).cast("int"))
+        .select("dataset_id", "participant", "day", "survey", "session", "beep", "counter", "values")
+    )

@@ -29,24 +29,33 @@ KEY_NAMES = ["id", "day", "beep"]
 ADMIN_NAMES = ["id", "day", "beep", "counter"]
 
 
-def find_sentinels(answers: DataFrame) -> DataFrame:
-    """Items holding missing-value codes typed as text (exact, case-sensitive)."""
-    hits = normalised(answers).filter(F.col("raw").isin(SENTINEL_TOKENS))
-    return distinct_answers(hits).groupBy(*ITEM_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("raw")).alias("tokens")
+def item_values(answers: DataFrame) -> DataFrame:
+    """What every item's answers hold: one row per (dataset_id, item, token, value).
+
+    ``token`` is the text of answers that only stand for a missing one, ``absent``
+    marks null answers, and ``value`` is the number of numeric ones; any other text
+    falls into one row. ``n`` counts the export rows of tokens and null answers, each
+    once. All item checks read this table, so the answers are read once, and it
+    grows with the items and their scales, not with the answers.
+    """
+    token = F.when(F.col("raw").isin(SENTINEL_TOKENS), F.col("raw"))
+    return (
+        answers.select("answer_id", "dataset_id", norm("item").alias("item"), token.alias("token"), F.col("raw").isNull().alias("absent"), answer_value("raw").alias("value"))
+        .groupBy(*ITEM_KEY, "token", "absent", "value")
+        .agg(F.count_distinct(F.when(F.col("absent") | F.col("token").isNotNull(), F.col("answer_id"))).alias("n"))
     )
 
 
-def find_empty_items(answers: DataFrame) -> DataFrame:
-    """Items none of whose rows holds a real answer (null, NA, NaN or empty only)."""
-    missing = F.col("raw").isNull() | F.col("raw").isin("NA", "NaN", "")
-    return (
-        distinct_answers(normalised(answers))
-        .groupBy(*ITEM_KEY)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.bool_and(missing).alias("_empty"))
-        .filter("_empty")
-        .drop("_empty")
-    )
+def find_sentinels(values: DataFrame) -> DataFrame:
+    """Items of ``item_values`` holding missing-value codes typed as text (exact, case-sensitive)."""
+    hits = values.filter(F.col("token").isNotNull())
+    return hits.groupBy(*ITEM_KEY).agg(F.sum("n").alias("n"), F.array_sort(F.collect_set("token")).alias("tokens"))
+
+
+def find_empty_items(values: DataFrame) -> DataFrame:
+    """Items of ``item_values`` without a real answer (null, NA, NaN or empty only)."""
+    missing = F.col("absent") | F.coalesce(F.col("token").isin("NA", "NaN", ""), F.lit(False))
+    return values.groupBy(*ITEM_KEY).agg(F.sum("n").alias("n_rows"), F.bool_and(missing).alias("_empty")).filter("_empty").drop("_empty")
 
 
 def check_participant_counts(answers: DataFrame, studies: DataFrame) -> DataFrame:
@@ -70,9 +79,9 @@ def check_participant_counts(answers: DataFrame, studies: DataFrame) -> DataFram
     )
 
 
-def check_item_coverage(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
-    """Exported items without annotation, and annotated names absent from the data."""
-    items = answers.select("dataset_id", norm("item").alias("name")).distinct()
+def check_item_coverage(values: DataFrame, coding_sheet: DataFrame) -> DataFrame:
+    """Items of ``item_values`` without annotation, and annotated names absent from the data."""
+    items = values.select("dataset_id", F.col("item").alias("name")).distinct()
     studies_with_data = items.select("dataset_id").distinct()
     sheet = (
         coding_sheet.select("dataset_id", norm("name").alias("name"))
@@ -98,11 +107,10 @@ def declared_scales(coding_sheet: DataFrame) -> DataFrame:
     return rows.groupBy(*ITEM_KEY).agg(F.min_by("n_cats_meta", "pos").alias("n_cats_meta"))
 
 
-def check_scales(obs: DataFrame, coding_sheet: DataFrame) -> DataFrame:
-    """Observed distinct values and whole-number range against declared categories."""
-    scales = F.broadcast(declared_scales(coding_sheet))
-    values = obs.filter(F.col("value").isNotNull()).join(scales, ITEM_KEY, "left_semi")
-    per_value = values.groupBy(*ITEM_KEY, "value").agg(F.count(F.lit(1)).alias("_c"))
+def check_scales(values: DataFrame, coding_sheet: DataFrame) -> DataFrame:
+    """Distinct numbers and whole-number range of ``item_values`` against declared categories."""
+    scales = declared_scales(coding_sheet)
+    per_value = values.filter(F.col("value").isNotNull()).join(scales, ITEM_KEY, "left_semi")
     agg = per_value.groupBy(*ITEM_KEY).agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.bool_and(F.col("value") == F.floor("value")).alias("_whole"),

@@ -19,12 +19,12 @@ from beepframe.sources.tables import Tables
 
 def find_sentinels(spark: SparkSession, root: str) -> DataFrame:
     """Items whose answers hold missing-value codes typed as text."""
-    return Q.find_sentinels(Tables(spark, root).answers)
+    return Q.find_sentinels(Q.item_values(Tables(spark, root).answers))
 
 
 def find_empty_items(spark: SparkSession, root: str) -> DataFrame:
     """Items with no real answer in a study."""
-    return Q.find_empty_items(Tables(spark, root).answers)
+    return Q.find_empty_items(Q.item_values(Tables(spark, root).answers))
 
 
 def check_participant_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -36,13 +36,13 @@ def check_participant_counts(spark: SparkSession, root: str) -> DataFrame:
 def check_item_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Unannotated items and annotations without data."""
     t = Tables(spark, root)
-    return Q.check_item_coverage(t.answers, t.coding_sheet)
+    return Q.check_item_coverage(Q.item_values(t.answers), t.coding_sheet)
 
 
 def check_scales(spark: SparkSession, root: str) -> DataFrame:
     """Observed values of rating items against declared category counts."""
     t = Tables(spark, root)
-    return Q.check_scales(stats.observations(t.answers, t.coding_sheet), t.coding_sheet)
+    return Q.check_scales(Q.item_values(t.answers), t.coding_sheet)
 
 
 def check_structure(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def audit_recode(spark: SparkSession, root: str) -> DataFrame:
 def item_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r of every pair of rating items within each study."""
     t = Tables(spark, root)
-    return Q.item_correlation(stats.observations(t.answers, t.coding_sheet))
+    return Q.item_correlation(stats.item_answers(t.answers, stats.rating_items(t.coding_sheet)))
 
 
 def profile_items(spark: SparkSession, root: str) -> DataFrame:
@@ -162,22 +162,23 @@ def panel_findings(answers: DataFrame, coding_sheet: DataFrame, studies: DataFra
     """Every check's findings as (dataset_id, check, item, n, severity).
 
     Only findings are listed: scale checks that pass and participant counts
-    that match are left out, so clean input gives no rows.
+    that match are left out, so clean input gives no rows. All item checks read
+    one stored table of the items' values, so the answers are scanned for it once.
     """
     warn = F.lit("warning")
     none = F.lit(None).cast("string")
-    obs = stats.observations(answers, coding_sheet)
+    values = checkpointed(Q.item_values(answers), "item-values")
     parts = [
-        Q.find_sentinels(answers).select("dataset_id", F.lit("find_sentinels").alias("check"), "item", "n", warn.alias("severity")),
-        Q.find_empty_items(answers).select("dataset_id", F.lit("find_empty_items").alias("check"), "item", F.lit(1).cast("bigint").alias("n"), warn.alias("severity")),
+        Q.find_sentinels(values).select("dataset_id", F.lit("find_sentinels").alias("check"), "item", "n", warn.alias("severity")),
+        Q.find_empty_items(values).select("dataset_id", F.lit("find_empty_items").alias("check"), "item", F.lit(1).cast("bigint").alias("n"), warn.alias("severity")),
         TL.repeated_keys(A.sessions(answers).drop("n_rows")).select("dataset_id", F.lit("count_repeated_answers").alias("check"), none.alias("item"), F.col("n_surplus").alias("n"), warn.alias("severity")),
         Q.check_participant_counts(answers, studies).filter(~F.col("matches")).select(
             "dataset_id", F.lit("check_participant_counts").alias("check"), none.alias("item"), F.col("observed").alias("n"), warn.alias("severity")
         ),
-        Q.check_item_coverage(answers, coding_sheet).select(
+        Q.check_item_coverage(values, coding_sheet).select(
             "dataset_id", F.lit("check_item_coverage").alias("check"), F.col("name").alias("item"), F.lit(1).cast("bigint").alias("n"), warn.alias("severity")
         ),
-        Q.check_scales(obs, coding_sheet).filter(F.col("status") != "ok").select(
+        Q.check_scales(values, coding_sheet).filter(F.col("status") != "ok").select(
             "dataset_id", F.lit("check_scales").alias("check"), "item", F.col("n_distinct").alias("n"), warn.alias("severity")
         ),
         Q.check_structure(coding_sheet).filter(~F.col("ok")).select(

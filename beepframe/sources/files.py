@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,18 @@ from beepframe.sources import exports
 DELIMITED_NA = ["", "NA", "NaN"]
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a path, those with the same first line together, in the order of their names."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+        F.col("value").alias("line"),
+    )
+    first = lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
+    groups = first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect()
+    return sorted([unquote(f) for f in g["files"]] for g in groups)
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -25,11 +40,15 @@ def read_delimited(
 ) -> DataFrame:
     """CSV, semicolon or tab files read as text, several missing tokens nulled, then typed.
 
-    Spark's CSV reader accepts only one null token, so every cell is read as
-    text, compared with all tokens, and cast with ``try_cast`` so a bad cell
-    becomes null instead of failing the job.
+    Spark's CSV reader takes the header of one file for all, so files are read
+    by header and their rows stacked by column name; a column that a file lacks is
+    null in its rows. The reader accepts only one null token, so every cell is
+    read as text, compared with all tokens, and cast with ``try_cast`` so a bad
+    cell becomes null instead of failing the job.
     """
-    raw = spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false").csv(path)
+    reader = spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
+    parts = [reader.csv(files) for files in files_by_header(spark, path)]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else reader.csv(path)
     cols = []
     types = {f.name: f.dataType for f in schema.fields} if schema else {}
     for c in raw.columns:

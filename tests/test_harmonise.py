@@ -218,3 +218,32 @@ def test_participant_files_from_disk(spark):
     assert [(r.dataset_id, r.participant, r.item, r.value, r.created) for r in rows] == [
         ("0001", "p1", "How calm?", 4.0, dt.datetime(2021, 3, 7, 9, 5))
     ]
+
+
+def test_files_with_other_headers_are_aligned_by_name(spark, tmp_path):
+    for name, text in {"a b.csv": "id,calm,sad\n1,2,3\n", "b.csv": "sad,id\n7,8\n", "c.csv": "id,calm,sad\n4,NA,6\n", "empty.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    got = FS.read_delimited(spark, str(tmp_path), schema=StructType.fromDDL("id int, calm double, sad double"))
+    assert got.columns == ["id", "calm", "sad"]
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 2.0, 3.0), (4, None, 6.0), (8, None, 7.0)]
+
+
+def test_daily_survey_takes_the_place_of_empty_rows(spark):
+    # Made-up prompts: one evening has a survey, one none, and one study has no number of beeps.
+    panel = [
+        ("0001", "p", "s1", 1, 1, {"calm": 3.0}), ("0001", "p", None, 1, 3, None), ("0001", "p", "s2", 2, 3, {"calm": None}),
+        ("0001", "p", None, 2, 3, {"calm": None}), ("0002", "q", "s3", 1, 1, {"calm": 1.0}),
+    ]
+    momentary = spark.createDataFrame(panel, "dataset_id string, participant string, session string, day int, beep int, values map<string,double>")
+    daily = spark.createDataFrame(
+        [("0001", "p", 1, {"slept": 8.0}), ("0002", "q", 1, {"slept": 6.0})], "dataset_id string, participant string, day int, values map<string,double>"
+    )
+    beeps = spark.createDataFrame([("0001", 2), ("0002", None)], "dataset_id string, beeps int")
+    got = sorted(map(tuple, J.merge_daily_survey(momentary, daily, beeps).collect()), key=str)
+    assert got == [
+        ("0001", "p", 1, "daily", None, 3, 3, {"slept": 8.0}),
+        ("0001", "p", 1, "momentary", "s1", 1, 1, {"calm": 3.0}),
+        ("0001", "p", 2, "momentary", "s2", 3, 6, {"calm": None}),
+        ("0002", "q", 1, "daily", None, None, None, {"slept": 6.0}),
+        ("0002", "q", 1, "momentary", "s3", 1, None, {"calm": 1.0}),
+    ]

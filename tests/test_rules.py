@@ -12,7 +12,6 @@ from beepframe.operators import answers as A
 from beepframe.operators import catalog as C
 from beepframe.operators import participants as P
 from beepframe.operators import quality as Q
-from beepframe.operators import stats
 from beepframe.operators import timeline as TL
 from beepframe.sources import catalog as docs_source
 from beepframe.sources.exports import participant_files
@@ -28,7 +27,7 @@ def test_missing_tokens_and_sentinels(spark):
     a = answers(spark, rows)
     vals = [r.v for r in a.orderBy("answer_id").select(answer_value("raw").alias("v")).collect()]
     assert vals == [None, None, None, None, 5.0, None]
-    s = Q.find_sentinels(a).first()
+    s = Q.find_sentinels(Q.item_values(a)).first()
     assert s.n == 3 and s.tokens == ["", "-99", "NA"]
 
 
@@ -106,8 +105,7 @@ def test_check_scales_statuses(spark):
     for item, vals in (("a", ["1", "2", "3", "4"]), ("b", ["1", "5"]), ("c", ["1.5", "9"])):
         rows += [("0001", "p", f"{item}{i}", item, v, ts(1), ts(1), True) for i, v in enumerate(vals)]
     sheet = coding_sheet(spark, [("0001", i, n, "rating_scale", "3", "") for i, n in enumerate("abc", 1)])
-    obs = stats.observations(answers(spark, rows), sheet)
-    got = {r.item: r.status for r in Q.check_scales(obs, sheet).collect()}
+    got = {r.item: r.status for r in Q.check_scales(Q.item_values(answers(spark, rows)), sheet).collect()}
     assert got == {"a": "n_distinct_mismatch", "b": "range_mismatch", "c": "ok"}
 
 

@@ -141,6 +141,14 @@ def test_descriptive_plan_has_no_row_udf_or_global_window(spark):
     assert "SinglePartition" not in plan
 
 
+def test_item_checks_read_the_answers_once(spark, data_root):
+    from beepframe.plans import quality
+
+    plan = quality.validate_panel(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "answers.parquet" in line]
+    assert scans and not any("raw:" in line for line in scans)  # the answers' texts were read before, for the table of values
+
+
 def test_salted_join_equals_plain_join(spark):
     from beepframe.operators.skew import salted_join
 
