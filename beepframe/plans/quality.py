@@ -13,8 +13,9 @@ from beepframe.operators import timeline as TL
 from beepframe.operators.participants import static_table
 from beepframe.plans.participants import write_static_table
 from beepframe.plans.sessions import harmonised_panel
-from beepframe.session import checkpointed
+from beepframe.session import checkpointed, work_dir
 from beepframe.sources.tables import Tables
+from beepframe.sources.versions import StudyTable
 
 
 def find_sentinels(spark: SparkSession, root: str) -> DataFrame:
@@ -231,3 +232,28 @@ def publish_panel(spark: SparkSession, root: str, panel_path: str) -> DataFrame:
     blocked = write_panel(harmonised_panel(t.answers), findings, panel_path)
     write_static_table(static_table(t.participant_attributes).join(blocked, "dataset_id", "left_anti"), panel_path)
     return blocked
+
+
+def write_checked_panel(panel: DataFrame, coding_sheet: DataFrame, path: str) -> DataFrame:
+    """Publish the panel rows of all studies without a structural error, as one version of a study table.
+
+    Returns one row per study of the panel: whether it was written, its rows, and
+    the ``missing`` and ``unclean`` names that held it back. A study that fails
+    leaves what an earlier write stored for it as it was.
+    """
+    failed = Q.check_structure(coding_sheet).filter("not ok").drop("ok")
+    none = F.array().cast("array<string>")
+    gate = (
+        panel.groupBy("dataset_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .join(failed, "dataset_id", "left")
+        .select("dataset_id", F.col("missing").isNull().alias("written"), "n_rows", *[F.coalesce(c, none).alias(c) for c in ("missing", "unclean")])
+    )
+    StudyTable(panel.sparkSession, path, panel.schema).publish(replaced=panel.join(failed, "dataset_id", "left_anti"))
+    return gate
+
+
+def panel_write_gate(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Which studies a write of the harmonised panel holds back, and why."""
+    t = Tables(spark, root)
+    return write_checked_panel(checkpointed(harmonised_panel(t.answers), "harmonised"), t.coding_sheet, path or work_dir(spark, "panel"))

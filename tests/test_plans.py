@@ -17,7 +17,7 @@ import beepframe.plans
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 # Jobs that write or stream as part of producing their result; those of ``publish`` all do.
-SIDE_EFFECTS = {"merge_answers_into_panel", "update_item_reports", "index_of_stored_reports", "describe_undocumented_studies", "publish_panel", "annotate_constructs"}
+SIDE_EFFECTS = {"merge_answers_into_panel", "update_item_reports", "index_of_stored_reports", "describe_undocumented_studies", "publish_panel", "panel_write_gate", "annotate_constructs"}
 
 
 def store_jobs():

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from beepframe.operators import quality as Q
 from beepframe.operators import stats
-from beepframe.plans import catalog, descriptives, exports, ingest, publish, reports, sessions, similarity
+from beepframe.plans import catalog, descriptives, exports, ingest, publish, quality, reports, sessions, similarity
 from beepframe.sources.tables import ANSWERS, Tables
+from beepframe.sources.versions import StudyTable
 from builders import coding_sheet
 
 
@@ -34,6 +35,19 @@ def test_panel_is_stored_without_blocked_studies(spark, data_root, tmp_path):
     assert written == {r.dataset_id for r in panel.select("dataset_id").distinct().collect()} - blocked
 
 
+def test_a_study_that_fails_keeps_its_earlier_panel(spark, tmp_path):
+    panel = spark.createDataFrame([("0001", 1), ("0002", 2), ("0003", 3)], "dataset_id string, value int")
+    names = [(s, n, name, "", "", "") for s in ("0001", "0002") for n, name in enumerate(["id", "day", "beep"], 1)]
+    sheet = coding_sheet(spark, names)
+    faulty = coding_sheet(spark, names[:5] + [("0002", 4, "Not Clean", "", "", "")])
+    assert all(r["written"] for r in quality.write_checked_panel(panel, sheet, str(tmp_path)).collect())
+    gate = {r["dataset_id"]: r for r in quality.write_checked_panel(panel.withColumn("value", F.lit(9)), faulty, str(tmp_path)).collect()}
+    assert {s: r["written"] for s, r in gate.items()} == {"0001": True, "0002": False, "0003": True}
+    assert (gate["0002"]["missing"], gate["0002"]["unclean"], gate["0003"]["missing"]) == (["beep"], ["Not Clean"], [])
+    stored = StudyTable(spark, str(tmp_path), panel.schema)
+    assert sorted(map(tuple, stored.read().collect())) == [("0001", 9), ("0002", 2), ("0003", 9)]
+
+
 def test_reports_annotations_and_neighbours_are_stored(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.001")
     report = publish.store_item_reports(spark, root, str(tmp_path / "reports"))
