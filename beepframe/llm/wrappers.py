@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -28,7 +29,7 @@ from beepframe.llm.common import read_table
 from beepframe.session import checkpointed
 
 # Elements whose content isn't page text, elements that hold others, and those that end a block.
-HIDDEN = {"script", "style", "title", "textarea", "noscript", "template", "svg", "math", "iframe", "object", "select", "option"}
+HIDDEN = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object", "select", "option"}
 CONTAINERS = set(
     "html head body article main section div nav header footer aside form ul ol dl menu table figure blockquote dialog details fieldset button".split()
 )
@@ -41,17 +42,26 @@ ASIDE_WORDS = set(
     popup promo promoted promotion related reply replies respond search share sharing sidebar signup skyscraper social sponsor sponsored
     subscribe subscription toolbar widget""".split()
 )
+#: In an article, a class is only one of the above if all else in it is a word of layouts: "share-buttons", not "share-of-market".
+LAYOUT_WORDS = set(
+    """area articles bar block body bottom box button buttons container content count entry group icon icons inner item items left link links
+    list outer panel post posts right row section site slot stories text thread title top wrap wrapper""".split()
+)
 MAIN_WORDS = set("article main story post entry articlebody".split())
+TITLES = {f"h{n}#" for n in range(1, 7)}
 #: Kinds of places: in an article element, in main outside it, in a container with a main word, in one of these
 #: below what looks like a side element, in such a side element, in no special one, and in menus and the like.
 ARTICLE, MAIN, NAMED, HELD, SIDE, PAGE, NONE = "article", "main", "named", "held", "side", "page", ""
-#: Equal text in a place of this many pages belongs to the template.
-TEMPLATE_PAGES = 3
+#: Marks a kind of places in which only headings count: an article's header.
+HEADINGS = "headings of "
+#: Elements nested deeper than this count as neighbours, and longer sequences keep one group for each name.
+DEPTH, SEQUENCE = 150, 300
 #: Tasks whose partial wrappers are aligned together first.
 NEAR_TASKS = 256
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
-_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in HIDDEN}
+# Quotes only matter after "=". What is never closed ends with the page, so no search starts over.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
+_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for name in HIDDEN}
 _NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -86,15 +96,22 @@ def read_page(page: str) -> tuple[Part, list[tuple[str, str]]]:
     Unclosed elements end with the one around them.
     """
     root = Part("")
-    open_, blocks, text, tag = [root], [], [], ""
+    open_, places, blocks, text, tag = [root], [""], [], [], ""
+    count, ignored, known = Counter(), Counter(), {}
 
     def end_block() -> None:
         if text and (whole := " ".join(entities.unescape("".join(text)).split())):
             name = f"{tag}#"
             open_[-1].parts.append(Part(name, slot=True, common=frozenset([_hash(whole)])))
-            blocks.append((">".join([*(p.name for p in open_[1:]), name]), whole))
+            place = places[-1] + name
+            blocks.append((known.setdefault(place, place), whole))
         text.clear()
 
+    def close(size: int) -> None:
+        for p in open_[size:]:
+            count[p.name.split(" ")[0]] -= 1
+        del open_[size:], places[size:]
+
     at = 0
     while m := _TAG.search(page, at):
         closing, name = m[1], (m[2] or "").lower()
@@ -113,29 +130,48 @@ def read_page(page: str) -> tuple[Part, list[tuple[str, str]]]:
             continue
         end_block()
         tag = "" if closing or name in CONTAINERS else name
-        if name in CONTAINERS:
-            if not closing:
-                if name == "body":
-                    del open_[1:]  # a head left open ends here
-                open_.append(Part(_name(name, m[3])))
-                open_[-2].parts.append(open_[-1])
-            elif deep := [i for i, p in enumerate(open_) if p.name.split(" ")[0] == name]:
-                del open_[deep[-1] :]
+        if name not in CONTAINERS:
+            continue
+        if not closing:
+            if name == "body":
+                close(1)  # a head left open ends here
+            if len(open_) > DEPTH:
+                ignored[name] += 1
+                continue
+            open_.append(Part(_name(name, m[3])))
+            open_[-2].parts.append(open_[-1])
+            places.append(f"{places[-1]}{open_[-1].name}>")
+            count[name] += 1
+        elif ignored[name]:
+            ignored[name] -= 1
+        elif count[name]:
+            close(max(i for i in range(len(open_) - 1, 0, -1) if open_[i].name.split(" ")[0] == name))
     text.append(page[at:])
     end_block()
     return root, blocks
 
 
+def _repeated(group: list[Part]) -> Part:
+    """Equal neighbours as one repeated group."""
+    if len(group) == 1:
+        return group[0]
+    if group[0].slot:
+        return Part(group[0].name, True, frozenset().union(*(p.common for p in group)), any(p.varied for p in group), repeated=True)
+    while len(group) > 1:  # in pairs, so that long groups don't grow one by one
+        group = [align(a, b, same_page=True) for a, b in zip(group[::2], group[1::2])] + group[len(group) & ~1 :]
+    group[0].repeated = True
+    return group[0]
+
+
 def fold(part: Part) -> Part:
     """Join equal neighbours into repeated groups, from the inside out."""
-    kept: list[Part] = []
-    for p in map(fold, part.parts):
-        if kept and kept[-1].name == p.name:
-            kept[-1] = align(kept[-1], p, same_page=True)
-            kept[-1].repeated = True
-        else:
-            kept.append(p)
-    part.parts = kept
+    parts = [fold(p) for p in part.parts]
+    part.parts = [_repeated(list(group)) for _, group in groupby(parts, key=lambda p: p.name)]
+    if len(part.parts) > SEQUENCE:
+        by_name: dict[str, list[Part]] = {}
+        for p in part.parts:
+            by_name.setdefault(p.name, []).append(p)
+        part.parts = [_repeated(group) for group in by_name.values()]
     return part
 
 
@@ -178,16 +214,28 @@ def _words(name: str) -> set[str]:
     return set(re.split(r"[^a-z]+", name.partition(" ")[2]))
 
 
-def _below(kind: str, name: str) -> str:
-    """The kind of the places in a container, from the kind of those around it."""
+def _is_aside(name: str, kind: str) -> bool:
+    """Whether a container's class, id or role names a side element."""
+    if kind not in (ARTICLE, HELD):
+        return bool(_words(name) & ASIDE_WORDS)
+    classes = [set(re.split(r"[^a-z]+", c)) - {""} for c in name.split(" ")[1:]]
+    return any(c & ASIDE_WORDS - {"discussion"} and c <= ASIDE_WORDS | LAYOUT_WORDS for c in classes)
+
+
+def _below(kind: str, name: str, around: str) -> str:
+    """The kind of the places in a container, from the kind of those around it and the element it stands in."""
     tag, words = name.split(" ")[0], _words(name)
+    if tag == "header" and kind in (ARTICLE, MAIN, NAMED, HELD):
+        return HEADINGS + kind
+    if tag == "footer" and around in ("blockquote", "figure"):
+        return kind  # names the source of a quotation
     if kind == NONE or tag in ASIDE and tag != "form":
         return NONE
-    if tag in ("html", "body"):
+    if tag in ("html", "body") or kind.startswith(HEADINGS):
         return kind
     if tag == "main":  # a page has one, which no side element holds
         return kind if kind in (ARTICLE, HELD) else MAIN
-    if tag != "article" and (tag == "form" or words & ASIDE_WORDS):
+    if tag != "article" and (tag == "form" or _is_aside(name, kind)):
         return NONE if kind in (ARTICLE, HELD) else SIDE
     if kind == SIDE and words & ASIDE_WORDS and not words & MAIN_WORDS:
         return NONE  # such as a comment among comments
@@ -199,23 +247,27 @@ def _below(kind: str, name: str) -> str:
 def rules(wrapper: Part) -> dict[str, list]:
     """The places that can hold article text: their kind, and the template's own texts there.
 
-    Only text outside all main elements can be the template's.
+    Outside all main elements, the aligned pages tell which regions change from page
+    to page. Such a region is kept whole, with the texts that all pages share in it; a
+    region in which no text ever changes belongs to the template.
     """
-    places: list[tuple[str, str, Part]] = []
+    places: list[tuple[str, str, Part, bool]] = []
 
-    def walk(part: Part, path: list[str], kind: str) -> None:
+    def walk(part: Part, path: list[str], kind: str, changes: bool) -> None:
+        tag = part.name.split(" ")[0]
+        own = any(p.slot and (p.varied or p.optional) for p in part.parts)
         for p in part.parts:
             if not p.slot:
-                walk(p, [*path, p.name], _below(kind, p.name))
-            elif kind not in (NONE, SIDE):
-                places.append((">".join([*path, p.name]), kind, p))
+                walk(p, [*path, p.name], _below(kind, p.name, tag), changes or own and tag not in ("", "html", "body"))
+            elif kind not in (NONE, SIDE) and (not kind.startswith(HEADINGS) or p.name in TITLES):
+                places.append((">".join([*path, p.name]), kind.removeprefix(HEADINGS), p, changes or own))
 
-    walk(wrapper, [], PAGE)
-    varied = any(p.varied for _, kind, p in places if kind == PAGE)
+    walk(wrapper, [], PAGE, False)
+    varied = any(p.varied for _, kind, p, _ in places if kind == PAGE)
     kept: dict[str, list] = {}
-    for place, kind, p in places:
+    for place, kind, p, changes in places:
         own = kept.setdefault(place, [kind, []])[1]
-        if kind == PAGE and varied and not p.optional and p.pages >= TEMPLATE_PAGES:
+        if kind == PAGE and varied and not changes:
             own.extend(p.common)
     return kept
 

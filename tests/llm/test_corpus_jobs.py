@@ -2,9 +2,11 @@
 
 import hashlib
 import io
+import json
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -323,7 +325,8 @@ def test_main_text_of_other_templates(spark):
     pages_ = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(40)  # most partitions are empty
     got = {r["page_id"]: r["text"] for r in wrappers.main_text(pages_).collect()}
     assert wrappers.main_text(pages_.limit(0)).count() == 0
-    assert got[3] == "Title 3\nCafé 3 two <b>\nitem 3\nlast 3" and got[9] == got[11] == "" and got[10] == "plain & text"
+    # What the pages share within the region that changes is article text too.
+    assert got[3] == "Title 3\nCafé 3 two <b>\nBy the editors\nitem 3\nlast 3" and got[9] == got[11] == "" and got[10] == "plain & text"
 
 
 def test_tags_in_scripts_hide_nothing_else():
@@ -366,3 +369,42 @@ def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<article><h1>a</h1><p>x<p>y</article>", "<article><h1>a</h1><aside><p>n</aside><p>z</article>"]
     first, second = (wrappers.fold(wrappers.read_page(p)[0]) for p in pages)
     assert wrappers.expression(wrappers.align(first, second)) == '<>(<article>(<h1#>(SAME) <aside>(<p#>(SAME))? <p#>(TEXT)+))'
+
+
+@pytest.mark.parametrize("n", [2, 3, 6])
+def test_the_region_that_changes_is_kept_whole(n):
+    """Made-up pages without a main element or a telling class: only other pages of the host show what is the template."""
+    page = "<body><div class=aa><p>Daily Bread</p></div><div class=bb><div><h2>Ingredients</h2></div><p>{}</p></div><div class=cc><p>All rights reserved</p></div>"
+    assert texts_of(*(page.format(f"{i} eggs") for i in range(n))) == [f"Ingredients\n{i} eggs" for i in range(n)]
+    assert texts_of(page.format("1 egg")) == ["Daily Bread\nIngredients\n1 egg\nAll rights reserved"]
+
+
+@pytest.mark.parametrize(("inside", "text"), [
+    ('<section id="discussion"><p>a</p></section>', "a"),
+    ('<section class="related-work"><p>a</p></section>', "a"),
+    ('<div class="share-of-market"><p>a</p></div>', "a"),
+    ('<div class="share-buttons"><p>a</p></div><div class="related posts"><p>b</p></div><p>c</p>', "c"),
+    ("<p>x is <math><mi>y</mi></math></p>", "x is y"),
+    ("<blockquote><p>a</p><footer>b</footer></blockquote><footer>c</footer>", "a\nb"),
+    ("<header><h1>Title</h1><p>by x</p></header><p>a</p>", "Title\na"),
+])
+def test_article_text_that_looks_like_something_else(inside, text):
+    assert texts_of(f"<body><article>{inside}</article>") == [text]
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 100_000 + "x", "<div>x" * 50_000 + "</div>" * 50_000 + "</nav>" * 50_000, "<a " * 350_000, '<a ="' * 200_000, "<script>" + "</script " * 100_000,
+    "".join(f"<p>{i}" for i in range(50_000)), "<h2>a<p>b" * 20_000, "<table>" + "<tr><td>1<td>2" * 20_000, "<!-- " * 200_000,
+], ids=range(9))
+def test_odd_pages_take_seconds(page):
+    """Made-up pages that a reader which starts over, or calls itself for each level, never ends on."""
+    start = time.monotonic()
+    whole, again = (wrappers.fold(wrappers.read_page(page)[0]) for _ in range(2))
+    stored = wrappers._unpack(json.loads(json.dumps(wrappers._pack(wrappers.align(whole, again)))))
+    assert len(wrappers.extract(page, wrappers.rules(stored))) <= len(page)
+    assert time.monotonic() - start < 30
+
+
+def test_deeply_nested_text_is_kept():
+    text = texts_of("<body>" + "<div>a" * 500 + "</div>" * 500 + "<article>b</article>", "<body>" + "<div>c" * 500)
+    assert text == ["b", "\n".join("c" * 500)]
