@@ -47,19 +47,45 @@ BEFORE, AFTER = 40, 2
 LABELERS = ("strict", "cue", "context", "plausible")
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches with their places in code points: array of (start, stop, found)."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    empty = F.lit(None).cast("array<struct<start:int,stop:int,found:string>>")
+def _located(text: Column, pattern: str, least: int) -> Column:
+    """All matches of at least ``least`` characters: array of (start, stop, found, before, after).
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        stop = start + F.coalesce(F.length(pair["found"]), F.lit(0))
-        here = F.array(F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found")))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], here).alias("spans"))
+    Places count code points; ``before`` and ``after`` are the characters around a
+    match. One pass over the matches keeps the place reached and the last characters.
+    Spark copies what such a pass has gathered at every step, so spans are gathered in
+    groups of about the square root of their number.
+    """
+    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    following = F.arrays_zip(F.slice(gaps, 2, F.size(gaps)).alias("gap"), F.slice(found, 2, F.size(gaps)).alias("found"))
+    matches = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"), following.alias("next"))
+    none = F.array().cast("array<struct<start:int,stop:int,found:string,before:string,after:string>>")
+
+    def step(done: Column, match: Column) -> Column:
+        start = done["at"] + F.length(match["gap"])
+        stop = start + F.length(match["found"])
+        before = F.right(F.concat(done["last"], match["gap"]), F.lit(BEFORE))
+        after = F.left(F.concat(match["next"]["gap"], F.coalesce(match["next"]["found"], F.lit(""))), F.lit(AFTER))
+        new = F.struct(start.alias("start"), stop.alias("stop"), match["found"].alias("found"), before.alias("before"), after.alias("after"))
+        return F.struct(
+            stop.alias("at"),
+            F.right(F.concat(before, match["found"]), F.lit(BEFORE)).alias("last"),
+            F.when(F.length(match["found"]) >= least, F.concat(done["spans"], F.array(new))).otherwise(done["spans"]).alias("spans"),
+        )
+
+    def begin(at: Column, last: Column) -> Column:
+        return F.struct(at.alias("at"), last.alias("last"), none.alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.coalesce(empty, F.array().cast("array<struct<start:int,stop:int,found:string>>")).alias("spans"))
-    return F.filter(F.aggregate(pairs, begin, step)["spans"], lambda s: s["found"].isNotNull())
+    def located(all_: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(all_))), F.lit(1)).cast("int")
+        groups = F.transform(F.sequence(F.lit(0), size - 1), lambda g: F.slice(all_, g * size + 1, size))
+
+        def join(done: Column, group: Column) -> Column:
+            more = lambda d: F.struct(d["at"].alias("at"), d["last"].alias("last"), F.concat(done["spans"], d["spans"]).alias("spans"))
+            return F.aggregate(group, begin(done["at"], done["last"]), step, more)
+
+        return F.aggregate(groups, begin(F.lit(0), F.lit("")), join, lambda d: d["spans"])
+
+    return F.transform(F.array(matches), located)[0]  # the lambda names the matches, so they are found once
 
 
 def _luhn(digits: Column) -> Column:
@@ -93,12 +119,11 @@ def _plausible(kind: int, found: Column) -> Column:
     return F.length(digits).between(9, 13) & ~digits.rlike(r"([0-9])\1{6}")
 
 
-def _judge(text: Column, kind: int, by_form: bool) -> Callable[[Column], Column]:
-    """The votes on a located span of ``text``."""
+def _judge(kind: int, by_form: bool) -> Callable[[Column], Column]:
+    """The votes on a located span."""
 
     def judged(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - BEFORE, F.lit(0)) + 1, F.least(span["start"], F.lit(BEFORE)))
-        after = F.substring(text, span["stop"] + 1, F.lit(AFTER))
+        before, after = span["before"], span["after"]
         cue = F.when(before.rlike(OTHER_NUMBERS), 0).when(before.rlike(CUES[kind]), 1).otherwise(-1)
         apart = ~before.rlike(r"[\p{L}\p{N}=_/#\"'-]$") & ~after.rlike(r"^([\p{L}\p{N}=_/\"'-]|\.[\p{L}\p{N}])")
         strict = _strict(kind, span["found"]).cast("int") if by_form else F.lit(-1)
@@ -120,9 +145,8 @@ def candidates(text: Column) -> Column:
     kinds = [(k, p, s, True) for k, (p, s) in enumerate(zip(STRICT, SIGNS))] + [(k, p, "at" if k == 0 else None, False) for k, p in LOOSE]
     parts = []
     for kind, pattern, sign, by_form in kinds:
-        found = F.transform(_located(text, pattern), _judge(text, kind, by_form))
-        if kind == 2:  # shorter runs of digits are no candidates
-            found = F.filter(found, lambda s: s["stop"] - s["start"] >= 12)
+        # Shorter runs of digits are no cards.
+        found = F.transform(_located(text, pattern, 12 if kind == 2 else 0), _judge(kind, by_form))
         there = text.rlike(pattern) if sign is None else F.contains(text, F.lit(sign)) & text.rlike(pattern)
         parts.append(F.when(there, found).otherwise(F.array().cast("array<struct<start:int,kind:int,stop:int,strict:int,cue:int,context:int,plausible:int>>")))
     return F.array_sort(F.concat(*parts))
@@ -231,9 +255,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the first one's mask covers both. Null texts stay null.
     """
-    weights = train(docs.select(candidates(F.col("text")).alias("candidates")))
+    found = checkpointed(docs.select(F.struct("*").alias("doc"), candidates(F.col("text")).alias("candidates")), "span-candidates")
+    weights = train(found)
     marks = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    spanned = docs.select(F.struct("*").alias("doc"), accepted(candidates(F.col("text")), weights).alias("spans"))
+    spanned = found.select("doc", accepted(F.col("candidates"), weights).alias("spans"))
     text = F.col("doc")["text"]
 
     def step(done: Column, s: Column) -> Column:

@@ -262,6 +262,16 @@ def test_personal_data_equals_plain_matching(spark, none):
     assert masked[0].startswith("mail <EMAIL> or <EMAIL>, ip <IP> and 1.2.3.256") and masked[2] == "🙂 é <PHONE>" and masked[4] is None
 
 
+def test_texts_full_of_numbers_and_addresses_take_seconds(spark):
+    """Made-up lists, whose spans must not be gathered by copying all earlier ones."""
+    texts = [" x ".join(str(10 + i % 90) for i in range(100_000)), " ".join(["1.2.3.4"] * 20_000), " ".join(["a@b.cc"] * 20_000)]
+    start = time.monotonic()
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r["n_email"], r["n_ip"]) for r in sorted(rows)] == [(0, 0), (0, 20_000), (20_000, 0)]
+    assert {r["doc_id"]: r["spans"] for r in rows}[1].endswith("ip:159992:159999")
+    assert time.monotonic() - start < 40
+
+
 def test_reliability_separates_good_labelers():
     counts = [(0, (1, 1, 1, 1), 50), (0, (0, -1, 0, 0), 80), (0, (0, 1, 1, 1), 5), (0, (0, 0, 0, 1), 9)]
     belief = personal_data.estimate_reliability(counts)
