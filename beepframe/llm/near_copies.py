@@ -278,7 +278,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     found = (
         profiles.join(classes.select("digest", "rep"), "digest", "left")
         .join(joined.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id")).alias("component_id"))
     )
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

@@ -303,6 +303,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that a model trained on ``labels`` finds toxic."""
-    bad = score(docs, train(docs, labels)).where("score >= 0.5").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")
+    """``docs`` without the rows whose text a model trained on ``labels`` finds toxic.
+
+    Each row is judged by its own text, so rows without a doc_id and rows that share
+    one are treated like any other. All columns stay.
+    """
+    model, at = train(docs, labels), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, known = worker_state(f"toxicity:{hash(model)}", lambda: (TermAutomaton(model.terms, model.stems), {}))
+        for batch in batches:
+            if batch.num_rows:
+                hits = [find_hits(t.as_py() or "", automaton, known, model.ordinary) for t in batch.column(at)]
+                yield batch.filter(pa.array(np.asarray(model.score(hits)) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -418,3 +418,20 @@ def test_odd_pages_take_seconds(page):
 def test_deeply_nested_text_is_kept():
     text = texts_of("<body>" + "<div>a" * 500 + "</div>" * 500 + "<article>b</article>", "<body>" + "<div>c" * 500)
     assert text == ["b", "\n".join("c" * 500)]
+
+
+def test_stages_judge_rows_without_or_with_a_shared_id(spark):
+    """Made-up documents: the word "zorkface" marks the toxic ones."""
+    def text(i, toxic):
+        return f"{words(100 + i, 30)} {'you zorkface are a zorkface' if toxic else 'good day'}"
+
+    learned = [(i, text(i, i % 2), "a") for i in range(200)]
+    odd = [(None, text(900, True), "a"), (None, text(901, False), "a"), (500, text(902, True), "a"), (500, text(903, False), "a"), (501, None, "a"), (None, learned[0][1], "a")]
+    df = spark.createDataFrame(learned + odd, "doc_id long, text string, _bad string").repartition(3)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    left = toxicity.without_toxic(df, labels)
+    assert left.columns == df.columns
+    assert sorted(left.collect(), key=str) == sorted(df.where("text is null or text not like '%zorkface%'").collect(), key=str)
+    groups = [r for r in near_copies.near_copies(df).collect() if r["doc_id"] is None]
+    assert len(groups) == 3 and all(r["kept"] and r["component_id"] is None for r in groups)
+    assert near_copies.keep_one_of_each(df).where("doc_id is null").count() == 3
