@@ -302,6 +302,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Documents that a filtering task holds twice.
+FILTERED_ROWS = 512
+
+
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text a model trained on ``labels`` finds toxic.
 
@@ -313,8 +317,10 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, known = worker_state(f"toxicity:{hash(model)}", lambda: (TermAutomaton(model.terms, model.stems), {}))
         for batch in batches:
-            if batch.num_rows:
-                hits = [find_hits(t.as_py() or "", automaton, known, model.ordinary) for t in batch.column(at)]
-                yield batch.filter(pa.array(np.asarray(model.score(hits)) < 0.5))
+            for start in range(0, batch.num_rows, FILTERED_ROWS):  # whole rows pass through, so few at a time
+                part = batch.slice(start, FILTERED_ROWS)
+                hits = [find_hits(t.as_py() or "", automaton, known, model.ordinary) for t in part.column(at)]
+                yield part.filter(pa.array(np.asarray(model.score(hits)) < 0.5))
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, docs.schema)
