@@ -7,9 +7,9 @@ as rows it runs inside an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import itertools
 import re
 import unicodedata
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -50,12 +50,12 @@ def _ascii_char(ch: str) -> str:
 
 
 def clean_name(name: str | None) -> str | None:
-    """One name to snake case: ASCII letters, '#' to 'number', '%' to 'percent',
+    """One name to snake case: ASCII letters, '#' and '%' as the words 'number' and 'percent',
     camel case split (``BDImean`` to ``bd_imean``), other runs to '_', no
     leading or trailing '_', and an 'x' before a leading digit."""
     if name is None:
         return None
-    s = to_ascii(name).replace("#", "number").replace("%", "percent")
+    s = to_ascii(name).replace("#", "_number_").replace("%", "_percent_")
     s = _CAMEL_1.sub(r"\1_\2", s)
     s = _CAMEL_2.sub(r"\1_\2", s)
     s = _OTHER.sub("_", s.lower()).strip("_")
@@ -65,17 +65,14 @@ def clean_name(name: str | None) -> str | None:
 
 
 def unique_names(names: list[str | None]) -> list[str | None]:
-    """Clean each name and suffix repeats with _2, _3 by position, skipping suffixed names already taken."""
-    taken: set[str] = set()
-    out = []
-    for n in names:
-        c = clean_name(n)
-        if c is None:
-            out.append(None)
-            continue
-        unique = c if c not in taken else next(n for k in itertools.count(2) if (n := f"{c}_{k}") not in taken)
-        taken.add(unique)
-        out.append(unique)
+    """Clean each name and suffix repeats with _2, _3 by position, again until all names differ."""
+    out = [clean_name(n) for n in names]
+    while len(set(out) - {None}) < len(out) - out.count(None):
+        seen: Counter[str] = Counter()
+        for i, name in enumerate(out):
+            if name is not None:
+                seen[name] += 1
+                out[i] = name if seen[name] == 1 else f"{name}_{seen[name]}"
     return out
 
 

@@ -9,7 +9,7 @@ least the item or the session, with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beepframe.functions.columns import (
@@ -324,14 +324,18 @@ def coerce_answers(answers: DataFrame) -> DataFrame:
 REVERSIBLE_SCALES = {"7": (1.0, 7.0), "5": (1.0, 5.0), "101": (0.0, 100.0)}
 
 
+def reversed_scale() -> Column:
+    """Lowest and highest answer of a coding-sheet row marked 'reverse coded' with a known scale, else null."""
+    ends = F.create_map(*[x for k, (lo, hi) in REVERSIBLE_SCALES.items() for x in (F.lit(k), F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi")))])
+    return F.when(norm("transformation") == "reverse coded", F.try_element_at(ends, F.trim("answer_categories")))
+
+
 def reverse_score(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
     """``lo + hi - value`` for items marked 'reverse coded' with a known scale."""
-    cats = F.trim("answer_categories")
-    lo = F.try_element_at(F.create_map(*[F.lit(x) for k, (l, h) in REVERSIBLE_SCALES.items() for x in (k, l)]), cats)
-    hi = F.try_element_at(F.create_map(*[F.lit(x) for k, (l, h) in REVERSIBLE_SCALES.items() for x in (k, h)]), cats)
     items = (
-        coding_sheet.filter((norm("transformation") == "reverse coded") & cats.isin(list(REVERSIBLE_SCALES)))
-        .select("dataset_id", norm("name").alias("item"), "pos", lo.alias("lo"), hi.alias("hi"))
+        coding_sheet.select("dataset_id", norm("name").alias("item"), "pos", reversed_scale().alias("ends"))
+        .filter(F.col("ends").isNotNull())
+        .select(*ITEM_KEY, "pos", "ends.lo", "ends.hi")
         .groupBy(*ITEM_KEY)
         .agg(F.min_by(F.struct("lo", "hi"), "pos").alias("_s"))
         .select(*ITEM_KEY, "_s.lo", "_s.hi")

@@ -174,7 +174,7 @@ def test_construct_pairs_schema_file_and_numeric_id(spark):
 
 @pytest.mark.parametrize(
     "raw,clean",
-    [("BDImean", "bd_imean"), ("Happy", "happy"), ("péze level", "peze_level"), ("Ørsted", "orsted"), ("1st", "x1st"), ("a#b", "anumberb"), ("__x__", "x"), ("camelCase2Go", "camel_case2_go")],
+    [("BDImean", "bd_imean"), ("Happy", "happy"), ("péze level", "peze_level"), ("Ørsted", "orsted"), ("1st", "x1st"), ("a#b", "a_number_b"), ("you&#39;ll", "you_number_39_ll"), ("5%", "x5_percent"), ("__x__", "x"), ("camelCase2Go", "camel_case2_go")],
 )
 def test_clean_name(raw, clean):
     assert clean_name(raw) == clean
@@ -183,6 +183,8 @@ def test_clean_name(raw, clean):
 
 def test_unique_names():
     assert unique_names(["Happy", "happy", "HAPPY", "sad"]) == ["happy", "happy_2", "happy_3", "sad"]
+    assert unique_names(["a", "a", "a_2", None]) == ["a", "a_2", "a_2_2", None]
+    assert unique_names(["a", "a_2", "a"]) == ["a", "a_2", "a_2_2"]
 
 
 def test_check_structure(spark):
