@@ -8,13 +8,13 @@ need a single join, to their own file's columns.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beepframe.functions.columns import answer_value, is_blank, norm
 from beepframe.functions.names import cleaned
-from beepframe.operators import harmonise as H
 from beepframe.operators import quality as Q
 from beepframe.operators.skew import salted_join
 from beepframe.plans.exports import cleaned_headers
@@ -26,6 +26,8 @@ from beepframe.sources.versions import StudyTable
 log = logging.getLogger(__name__)
 
 LINE_KEYS = ["dataset_id", "file_name", "line_no", "participant", "day", "beep"]
+#: Studies whose tables are written at the same time.
+AT_ONCE = 8
 SEMICOLON, BLANKS, TRAILING, PERSON = "semicolon", "blanks", "trailing", "person"
 
 
@@ -139,17 +141,18 @@ def clean_lines(lines: DataFrame, coding_sheet: DataFrame) -> DataFrame:
     return numbered.unionByName(persons)
 
 
-def wide_table(rows: DataFrame) -> DataFrame:
-    """The ``clean_lines`` of a study with a column per item, in alphabetical order after the keys.
+def wide_table(rows: DataFrame, items: list[str]) -> DataFrame:
+    """The ``clean_lines`` of a study with a column for each of ``items``, in that order after the keys.
 
     An item named like a key gets the suffix ``_item``. Where two columns of a
     file hold the same item, the first one counts.
     """
-    # item names only: they grow with the study's vocabulary, not with its rows
-    names = sorted(r[0] for r in rows.select(F.explode("fields.item")).distinct().collect())
-    at = {n: F.array_position("fields.item", n).cast("int") for n in names}
-    items = [F.try_element_at("fields.value", F.nullif(i, F.lit(0))).alias(f"{n}_item" if n in LINE_KEYS else n) for n, i in at.items()]
-    return H.relocate(rows.select(*items, *LINE_KEYS), first=LINE_KEYS)
+
+    def value(item: str) -> Column:
+        at = F.array_position("fields.item", item).cast("int")
+        return F.try_element_at("fields.value", F.nullif(at, F.lit(0))).alias(f"{item}_item" if item in LINE_KEYS else item)
+
+    return rows.select(*LINE_KEYS, *map(value, items))
 
 
 def repeated_prompts(rows: DataFrame) -> DataFrame:
@@ -171,8 +174,14 @@ def release_exports(lines: DataFrame, coding_sheet: DataFrame, path: str) -> Dat
     stored.publish(replaced=plan)
     rows = stored.read()
     draft = f"{path.rstrip('/')}-draft"
-    for study in sorted(stored.writes()):
-        wide_table(stored.read(studies=[study])).write.parquet(f"{draft}/panels/{study}")
+    # item names only: they grow with the studies' vocabulary, not with their rows
+    items = rows.select("dataset_id", F.explode("fields.item").alias("item")).groupBy("dataset_id").agg(F.array_sort(F.collect_set("item"))).collect()
+
+    def write(study: str, names: list[str]) -> None:
+        wide_table(stored.read(studies=[study]), names).write.parquet(f"{draft}/panels/{study}")
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:  # small studies leave a cluster idle when written in turn
+        list(pool.map(write, *zip(*items)) if items else [])
     findings = {"malformed_lines": X.malformed_day_beep(lines), "repeated_prompts": repeated_prompts(rows)}
     for name, found in findings.items():
         found.write.parquet(f"{draft}/{name}")
