@@ -17,7 +17,7 @@ from beepframe.llm.common import read_table, worker_state
 from beepframe.session import checkpointed
 
 #: Rotations of a code, bits of a query's components, and queries whose intervals a task holds at once.
-TURNS, QUERY_BITS, QUERY_SLICE = 4, 6, 128
+TURNS, QUERY_BITS, QUERY_SLICE = 4, 6, 32
 
 
 def _rotations(dim: int) -> np.ndarray:
@@ -55,13 +55,17 @@ def score_intervals(queries: np.ndarray, block: dict) -> tuple[np.ndarray, np.nd
     step = np.maximum((turned.max(1, keepdims=True) - low) / (2**QUERY_BITS - 1), 1e-12)
     level = np.rint((turned - low) / step).astype(np.int64)
     planes = _words((level[:, None] >> np.arange(QUERY_BITS)[:, None] & 1).astype(bool))
-    bits, counts = block["bits"], np.zeros((len(queries), len(block["bits"])))
-    for p in range(QUERY_BITS):
-        for w in range(bits.shape[1]):
-            counts += np.bitwise_count(planes[:, p, None, w] & bits[None, :, w]) * float(1 << p)
+    shape = len(queries), len(block["bits"])
+    counts, both, ones = np.zeros(shape, np.uint32), np.empty(shape, np.uint64), np.empty(shape, np.uint8)
+    for p in reversed(range(QUERY_BITS)):
+        counts <<= 1
+        for w, word in enumerate(np.ascontiguousarray(block["bits"].T)):
+            np.bitwise_and(planes[:, p, w, None], word, out=both)
+            np.bitwise_count(both, out=ones)
+            counts += ones
     rounded = low + step * level
     # With signs of 1 and -1, the product is twice the sum over the set bits, less the sum over all.
-    ones = np.bitwise_count(bits).sum(1)
+    ones = np.bitwise_count(block["bits"]).sum(1)
     cosine = (2 * (low * ones + step * counts) - rounded.sum(1, keepdims=True)) / block["reach"]
     off = np.abs(turned - rounded).sum(1, keepdims=True) / block["reach"]
     size = np.linalg.norm(queries.astype(float), axis=1)[:, None]
@@ -71,6 +75,13 @@ def score_intervals(queries: np.ndarray, block: dict) -> tuple[np.ndarray, np.nd
     return middle - error, middle + error
 
 
+def _exact(queries: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floats, which multiply faster, if all their inner products are whole numbers below 2**53; else as integers."""
+    most = int(np.abs(queries).max(initial=0)) * int(np.abs(codes.astype(np.int64)).max(initial=0)) * codes.shape[1]
+    kind = np.float64 if most < 1 << 53 else np.int64
+    return queries.astype(kind), codes.astype(kind)
+
+
 class PositiveSearch:
     """The ``k`` best rows of each query's own label."""
 
@@ -79,6 +90,7 @@ class PositiveSearch:
         self.best = Best(len(self.ids), k)
 
     def see(self, block: dict) -> None:
+        queries, codes = _exact(self.codes, block["codes"])
         for at in range(0, len(self.ids), QUERY_SLICE):
             lows, highs = score_intervals(self.codes[at : at + QUERY_SLICE], block)
             for i, (low, high) in enumerate(zip(lows, highs), at):
@@ -86,7 +98,7 @@ class PositiveSearch:
                 k = self.best.scores.shape[1]
                 sure = np.partition(low[rows], -k)[-k] if len(rows) > k else -np.inf
                 rows = rows[high[rows] >= max(sure, self.best.least(i))]
-                self.best.add(i, block["codes"][rows].astype(np.int64) @ self.codes[i], block["ids"][rows])
+                self.best.add(i, (codes[rows] @ queries[i]).astype(np.int64), block["ids"][rows])
 
     def found(self) -> tuple:
         queries, ids, scores = self.best.taken()
@@ -104,6 +116,7 @@ class NegativeSearch:
         self.best = Best(positive.size, k)
 
     def see(self, block: dict) -> None:
+        queries, codes = _exact(self.codes, block["codes"])
         wide = self.low.shape[1]
         for at in range(0, len(self.ids), QUERY_SLICE):
             lows, highs = score_intervals(self.codes[at : at + QUERY_SLICE], block)
@@ -114,7 +127,7 @@ class NegativeSearch:
                     continue
                 reach = (high >= min(w[1] for w in wanted)) & (low <= max(w[2] for w in wanted))
                 rows = np.flatnonzero(reach & (block["label"][:, 0] != self.labels[i]))
-                scores = block["codes"][rows].astype(np.int64) @ self.codes[i]
+                scores = (codes[rows] @ queries[i]).astype(np.int64)
                 for j, floor, ceiling in wanted:
                     own = (scores >= floor) & (scores <= ceiling)
                     self.best.add(i * wide + j, scores[own], block["ids"][rows[own]])
