@@ -232,7 +232,7 @@ def coalesce_blank(df: DataFrame, column: str, fallback: str | Column) -> DataFr
 
 
 def clean_strings(df: DataFrame, column: str, remove: str | None = None, first: int | None = None, last: int | None = None, extract: str | None = None) -> DataFrame:
-    """Remove a pattern, keep leading or trailing characters, or extract a match."""
+    """Remove a pattern, keep leading or trailing characters, or extract a match (null without one)."""
     c = _q(column)
     if remove is not None:
         c = F.regexp_replace(c, remove, "")
@@ -241,7 +241,7 @@ def clean_strings(df: DataFrame, column: str, remove: str | None = None, first:
     if last is not None:
         c = F.substring(c, -last, last)
     if extract is not None:
-        c = F.regexp_extract(c, extract, 1 if re.compile(extract).groups else 0)
+        c = F.when(c.rlike(extract), F.regexp_extract(c, extract, 1 if re.compile(extract).groups else 0))
     return df.withColumn(column, c)
 
 

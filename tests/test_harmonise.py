@@ -87,6 +87,8 @@ def test_strings_and_times(spark):
     assert times[0].ts == dt.datetime(2021, 3, 7, 9, 5) and times[1].ts == dt.datetime(2021, 3, 7, 9, 5)
     assert times[2].ts is None and times[0].d == dt.date(2021, 3, 7) and times[1].d == dt.date(2021, 3, 7)
     assert H.clean_strings(df, "t", remove=r"\s*extra$").first().t == "2021-3-7 9:05:00"
+    assert H.clean_strings(df, "t", extract=r"^(\d+)-").first().t == "2021"
+    assert H.clean_strings(df, "t", extract=r"week (\d+)").first().t is None
 
 
 def test_row_filters(spark):

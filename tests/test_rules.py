@@ -219,3 +219,27 @@ def test_session_finished_is_three_valued_and(spark):
         rows += [("0001", "p", session, f"i{j}", "1", ts(1 + len(rows)), None, flag) for j, flag in enumerate(flags)]
     got = {r.session: r.finished for r in sessions_of(spark, rows).collect()}
     assert got == {"t": True, "f": False, "n": None, "m": None}
+
+
+def test_each_document_rule_is_audited(spark):
+    """One made-up document breaks each rule; one breaks none."""
+    variable = {"name": "calm", "variable_type": "rating_scale"}
+    whole = {"first_author": "A", "dataset_id": "0001", "year": 2020, "n_participants": 3, "paper_doi": None, "raw_time_stamp": "yes", "features": [variable]}
+    files = {
+        "0001_a": whole,
+        "0002_a": whole | {"dataset_id": "0002", "colour": "red"},
+        "0003_a": whole | {"dataset_id": "0003", "year": "2020"},
+        "0004_a": whole | {"dataset_id": "0004", "raw_time_stamp": "unclear"},
+        "0005_a": whole | {"dataset_id": "0005", "features": [variable, variable | {"colour": "red"}]},
+        "0006_a": whole | {"dataset_id": "0006", "features": [variable | {"labels": 7}]},
+    }
+    rows = [(f"{name}_metadata.json", json.dumps(doc)) for name, doc in files.items()] + [("0007_a_metadata.json", '{"year": 20')]
+    found = C.audit_document_rules(spark.createDataFrame(rows, "file_name string, raw string")).collect()
+    assert sorted((r["file_name"][:4], *r[1:]) for r in found) == [
+        ("0002", "0002", "unknown_key", "colour", None),
+        ("0003", "0003", "bad_type", "year", "string"),
+        ("0004", "0004", "bad_enum", "raw_time_stamp", "unclear"),
+        ("0005", "0005", "unknown_feature_key", "features[2].colour", None),
+        ("0006", "0006", "bad_feature_type", "features[1].labels", "integer"),
+        ("0007", "0007", "parse", None, None),
+    ]
