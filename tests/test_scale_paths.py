@@ -132,6 +132,22 @@ def test_hourly_stream_counts_late_rows(spark):
     assert (r.n_answers, r.n_participants) == (5, 3)
 
 
+def test_stream_files_follow_studies_not_tasks(spark):
+    base = tempfile.mkdtemp(prefix="stream-files-")
+    rows = [(f"000{i % 2}", f"p{i}", f"s{i}", "x", "1", ts(1), ts(1), True) for i in range(400)]
+    answers(spark, rows).coalesce(1).write.parquet(f"{base}/arrivals")
+    studies = spark.createDataFrame([("0000",), ("0001",)], "dataset_id string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        for q in ST.start_answer_ingest(spark, f"{base}/arrivals", studies, f"{base}/table", f"{base}/quarantine", f"{base}/progress"):
+            q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    table = I.read_answer_table(spark, f"{base}/table")
+    assert table.count() == 400 and len(table.inputFiles()) <= 2 * ST.FILES_PER_STUDY
+
+
 def test_descriptive_plan_has_no_row_udf_or_global_window(spark):
     a = item_answers(spark, {"a": ["1", "2", "3", "4", "5"], "b": ["2", "3", "4", "5", "6"]})
     sheet = coding_sheet(spark, [("0001", 1, "mood", "rating_scale", "7", "")])
