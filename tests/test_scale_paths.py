@@ -148,6 +148,18 @@ def test_stream_files_follow_studies_not_tasks(spark):
     assert table.count() == 400 and len(table.inputFiles()) <= 2 * ST.FILES_PER_STUDY
 
 
+def test_hourly_stream_keeps_only_ids_and_keeps_them_on_disk(spark):
+    base = tempfile.mkdtemp(prefix="hourly-state-")
+    rows = [("0001", None if i == 3 else f" P{i % 2}", f"s{i}", "x", "1", ts(1), None if i == 4 else ts(1), True) for i in range(5)]
+    answers(spark, rows).coalesce(1).write.parquet(f"{base}/arrivals")
+    q = ST.start_hourly_counts(spark, f"{base}/arrivals", f"{base}/counts", f"{base}/progress")
+    q.awaitTermination()
+    (state,) = q.lastProgress["stateOperators"]
+    assert state["operatorName"] == "dedupe" and any(k.startswith("rocksdb") for k in state["customMetrics"])
+    r = ST.hourly_counts(spark, f"{base}/counts").first()
+    assert (r.n_answers, r.n_participants) == (4, 2)
+
+
 def test_descriptive_plan_has_no_row_udf_or_global_window(spark):
     a = item_answers(spark, {"a": ["1", "2", "3", "4", "5"], "b": ["2", "3", "4", "5", "6"]})
     sheet = coding_sheet(spark, [("0001", 1, "mood", "rating_scale", "7", "")])
