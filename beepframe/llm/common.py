@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from beepframe.session import checkpointed
 
+#: The worker state of jobs that remember many words: a worker holds those of one job at a time.
+WORDS = "words"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -24,16 +27,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def worker_state(name: str, make: Callable[[], object]) -> object:
-    """An object kept for the life of a Python worker.
+def worker_state(name: str, make: Callable[[], object], version: object = None) -> object:
+    """An object kept for the life of a Python worker, or until another version of it is asked for.
 
     Functions travel to the workers by value, so this package's module globals
     start afresh with every task; a registered module object does not.
     """
     store = sys.modules.setdefault("_beepframe_worker_state", types.ModuleType("_beepframe_worker_state"))
-    if not hasattr(store, name):
-        setattr(store, name, make())
-    return getattr(store, name)
+    kept = vars(store).get(name)
+    if kept is None or kept[0] != version:
+        kept = None
+        vars(store).pop(name, None)  # the old version goes before the next is made
+        kept = (version, make())
+        setattr(store, name, kept)
+    return kept[1]
 
 
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from beepframe.llm.common import worker_state
+from beepframe.llm.common import WORDS, worker_state
 
 #: How byte-level tokenizers without a pattern of their own cut texts.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -118,4 +118,4 @@ class WordEncoder:
 
 def encoder(path: str) -> WordEncoder:
     """This worker's encoder for a tokenizer file."""
-    return worker_state(f"encoder:{path}", lambda: WordEncoder(path))
+    return worker_state(WORDS, lambda: WordEncoder(path), ("encoder", path))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beepframe.llm.common import read_table, worker_state
+from beepframe.llm.common import WORDS, read_table, worker_state
 from beepframe.session import checkpointed
 
 #: Labelled documents that the model is fitted on, at most (about; by a hash of the id).
@@ -32,6 +32,8 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 #: Terms from this length on may be misspelled.
 SHORTEST_FUZZY = 5
 WINDOW = 80
+#: Tokens that a worker remembers between texts, about.
+MOST_KNOWN = 100_000
 TERM, STEM, EDITED = 3, 2, 1
 _WORD = re.compile(r"[^\W\d_]+")
 _words = _WORD.findall
@@ -145,7 +147,7 @@ def find_hits(text: str, automaton: TermAutomaton, known: dict[str, tuple], ordi
     for t in distinct.difference(known):
         known[t] = read_token(t, automaton)
     found = {t: hits for t in distinct if known[t] and (hits := [h for h in known[t] if t[h[0] : h[1]] not in ordinary])}
-    if len(known) > 500_000:
+    if len(known) > MOST_KNOWN:
         known.clear()
     if not found:
         return Hits(len(tokens), 0, 0, 0, ())
@@ -279,7 +281,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, known = worker_state(f"toxicity:{hash(model)}", lambda: (TermAutomaton(model.terms, model.stems), {}))
+        automaton, known = worker_state(WORDS, lambda: (TermAutomaton(model.terms, model.stems), {}), model)
         for batch in batches:
             if batch.num_rows:
                 hits = [find_hits(t.as_py() or "", automaton, known, model.ordinary) for t in batch.column(1)]
@@ -315,7 +317,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model, at = train(docs, labels), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, known = worker_state(f"toxicity:{hash(model)}", lambda: (TermAutomaton(model.terms, model.stems), {}))
+        automaton, known = worker_state(WORDS, lambda: (TermAutomaton(model.terms, model.stems), {}), model)
         for batch in batches:
             for start in range(0, batch.num_rows, FILTERED_ROWS):  # whole rows pass through, so few at a time
                 part = batch.slice(start, FILTERED_ROWS)

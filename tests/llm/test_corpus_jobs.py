@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -435,3 +436,21 @@ def test_stages_judge_rows_without_or_with_a_shared_id(spark):
     groups = [r for r in near_copies.near_copies(df).collect() if r["doc_id"] is None]
     assert len(groups) == 3 and all(r["kept"] and r["component_id"] is None for r in groups)
     assert near_copies.keep_one_of_each(df).where("doc_id is null").count() == 3
+
+
+def test_a_worker_remembers_the_words_of_one_job(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string").repartition(4).cache()
+    for term in ("moron", "scum", "idiot"):  # three models made up for the test
+        model = toxicity.ToxicityModel((term,), (), frozenset(), (-3.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0))
+        assert toxicity.score(docs, model).count() == 40
+
+    def kept(batches):
+        import gc
+        import sys
+
+        for batch in batches:
+            n = sum(type(x).__name__ == "TermAutomaton" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": [n], "any": ["_beepframe_worker_state" in sys.modules]})
+
+    found = docs.mapInArrow(kept, "n long, any boolean").collect()
+    assert any(r["any"] for r in found) and max(r["n"] for r in found) <= 1
