@@ -82,7 +82,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024) -
         directions = worker_state(f"directions:{tokenizer}", lambda: _directions(enc.tokenizer.get_vocab_size()))
         end = np.array([end_id], enc.dtype).tobytes()
         for batch in batches:
-            raw = [enc.encode(text.as_py() or "") + end for text in batch.column(1)]
+            raw = [ids + end for ids in enc.encode_all(batch.column(1))]
             ids = [np.frombuffer(r, enc.dtype) for r in raw]
             yield pa.RecordBatch.from_arrays(
                 [

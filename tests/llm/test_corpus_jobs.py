@@ -70,6 +70,27 @@ def test_encoder_equals_the_library(name):
         assert np.frombuffer(enc.encode(text or ""), enc.dtype).tolist() == plain
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_are_encoded_like_single_ones(name, monkeypatch):
+    monkeypatch.setattr(tokens, "TEXT_BYTES", 2000)
+    enc, r = tokens.WordEncoder(path(name), most_words=50), random.Random(6)
+    parts = ["a", "It's", "12.5", "é,", "日", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x85", " " * 250]
+    # Invented texts: every mix of white space, very long blanks, and the characters that stand for hidden blanks.
+    texts = [t or "" for t in TEXTS] + ["".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(3000)]
+    texts += ["a\ufdd0b  c", "\ufdd1", "a" + " " * 2_000_000 + "b"]
+    for text, ids in zip(texts, enc.encode_all(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, enc.dtype).tolist() == enc.tokenizer.encode(text, add_special_tokens=False).ids
+    assert list(enc.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_words_of_many_texts_are_merged_in_one_pass():
+    enc, calls = tokens.WordEncoder(path("byte_bpe_50k.json")), []
+    merge = enc.merge
+    enc.merge = lambda raw: calls.append(raw) or merge(raw)
+    texts = [words(seed, 500) for seed in range(20)]
+    assert len(list(enc.encode_all(pa.array(texts)))) == len(calls) == 20  # the texts' first words alone
+
+
 def test_token_files_round_trip(spark, docs, none):
     tokenizer, folder = path("word_bpe_49k.json"), work_dir(spark, "round-trip")
     rows = token_files.read_token_files(spark, folder, token_files.write_token_files(docs, folder, tokenizer, 2)).collect()
