@@ -148,6 +148,21 @@ def test_stream_files_follow_studies_not_tasks(spark):
     assert table.count() == 400 and len(table.inputFiles()) <= 2 * ST.FILES_PER_STUDY
 
 
+def test_stream_batches_do_not_group_the_study_list(spark, capsys):
+    base = tempfile.mkdtemp(prefix="stream-studies-")
+    rows = [(s, "p", f"s{i}", "x", "1", ts(1), ts(1), True) for i, s in enumerate(["0001", "0001", "0002", None])]
+    answers(spark, rows).coalesce(1).write.parquet(f"{base}/arrivals")
+    studies = spark.createDataFrame([("0001",), ("0001",), (None,)], "dataset_id string")
+    for q in ST.start_answer_ingest(spark, f"{base}/arrivals", studies, f"{base}/table", f"{base}/quarantine", f"{base}/progress"):
+        q.awaitTermination()
+        capsys.readouterr()
+        q.explain()
+        plan = capsys.readouterr().out
+        assert "StreamingDeduplicate" in plan and "HashAggregate" not in plan
+    assert sorted(r.answer_id for r in I.read_answer_table(spark, f"{base}/table").collect()) == [1, 2]
+    assert sorted(r.answer_id for r in spark.read.schema(ANSWERS).parquet(f"{base}/quarantine").collect()) == [3, 4]
+
+
 def test_hourly_stream_keeps_only_ids_and_keeps_them_on_disk(spark):
     base = tempfile.mkdtemp(prefix="hourly-state-")
     rows = [("0001", None if i == 3 else f" P{i % 2}", f"s{i}", "x", "1", ts(1), None if i == 4 else ts(1), True) for i in range(5)]
