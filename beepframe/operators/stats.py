update_item_reports: answers are counted once for all yearly runs

Symptom: Each yearly run read all answers up to its year three times and counted every value again.
Evidence: Over 3.3 million answers (0.07 GB) seven runs read 41.8 million rows, shuffled 264 MB and took 112 executor CPU seconds.
Fix: Participants and value counts are stored once by year of loading; each run adds up the years it covers. Each run still replaces only the reports of studies with new answers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1755 -> 1187 s, shuffle 3.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 1.23 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 10328 -> 4195 s, shuffle 44.08 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 46.98 -> 11.68 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1718 -> 1050 s, shuffle 3.21 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 1.21 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -73,8 +73,8 @@ def observed_items(answers: DataFrame) -> DataFrame:
     return answers.select("dataset_id", norm("item").alias("item")).where(~F.col("item").isin(ADMIN_COLUMNS)).distinct()
 
 
-def item_answers(answers: DataFrame, items: DataFrame) -> DataFrame:
-    """Answers to ``items`` with their numeric value; export copies not yet removed."""
+def item_answers(answers: DataFrame, items: DataFrame, *also: str) -> DataFrame:
+    """Answers to ``items`` with their numeric value and the columns ``also``; export copies not yet removed."""
     projected = answers.select(
         "answer_id",
         "dataset_id",
@@ -82,6 +82,7 @@ def item_answers(answers: DataFrame, items: DataFrame) -> DataFrame:
         norm("participant").alias("participant"),
         norm("item").alias("item"),
         answer_value("raw").alias("value"),
+        *also,
     )
     return projected.join(items, ITEM_KEY, "left_semi")
 
@@ -91,21 +92,24 @@ def observations(answers: DataFrame, coding_sheet: DataFrame) -> DataFrame:
     return distinct_answers(item_answers(answers, rating_items(coding_sheet)))
 
 
-def study_participants(answers: DataFrame) -> DataFrame:
-    """Distinct (dataset_id, participant) with any answer row."""
-    return answers.select("dataset_id", norm("participant").alias("participant")).distinct()
+def study_participants(answers: DataFrame, *also: str) -> DataFrame:
+    """Distinct (dataset_id, participant) with any answer row, for each value of the columns ``also``."""
+    return answers.select("dataset_id", norm("participant").alias("participant"), *also).distinct()
 
 
-def frequencies(obs: DataFrame) -> DataFrame:
+def frequencies(obs: DataFrame, by_load: bool = False) -> DataFrame:
     """Count of each distinct non-null value per participant and item.
 
     Export copies are removed by counting distinct answer ids inside the
     aggregation, whose only exchange is keyed by (item, participant, value);
-    no separate shuffle on answer_id is needed.
+    no separate shuffle on answer_id is needed. With ``by_load`` the counts are
+    split by ``loaded_at``, and an answer counts at the earliest load of its copies.
     """
-    return obs.filter(F.col("value").isNotNull()).groupBy(*PERSON_KEY, "value").agg(
-        F.count_distinct("answer_id").alias("c")
-    )
+    known = obs.filter(F.col("value").isNotNull())
+    if by_load:
+        once = known.groupBy(*PERSON_KEY, "value", "answer_id").agg(F.min("loaded_at").alias("loaded_at"))
+        return once.groupBy(*PERSON_KEY, "value", "loaded_at").agg(F.count("answer_id").alias("c"))
+    return known.groupBy(*PERSON_KEY, "value").agg(F.count_distinct("answer_id").alias("c"))
 
 
 def person_stats(freq: DataFrame) -> DataFrame:
@@ -418,13 +422,23 @@ class Descriptives:
     (dataset_id, item) if given. Construction writes the per-person table (and
     per-study participant counts) once, and the per-statistic summary is written
     when first asked for; every other table is a lazy plan over them.
+    ``participants`` and ``freq`` are those of the answers, if they are known
+    already; the answers are then not read for them.
     """
 
-    def __init__(self, answers: DataFrame, coding_sheet: DataFrame | None = None, items: DataFrame | None = None, materialize: bool = True):
+    def __init__(
+        self,
+        answers: DataFrame,
+        coding_sheet: DataFrame | None = None,
+        items: DataFrame | None = None,
+        materialize: bool = True,
+        participants: DataFrame | None = None,
+        freq: DataFrame | None = None,
+    ):
         raw_obs = item_answers(answers, rating_items(coding_sheet) if items is None else items)
         self.obs = distinct_answers(raw_obs)
-        self.participants = study_participants(answers)
-        self.freq = frequencies(raw_obs)
+        self.participants = study_participants(answers) if participants is None else participants
+        self.freq = frequencies(raw_obs) if freq is None else freq
         person = person_stats(self.freq)
         per_study = self.participants.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_participants"))
         if materialize:

@@ -90,6 +90,33 @@ def test_index_keeps_reports_of_earlier_runs(spark, tmp_path):
     assert {r["dataset_id"]: tuple(r)[1:] for r in whole} == {s: own[:-2] for s, own in third.items()}
 
 
+def test_runs_over_a_history_read_the_answers_once(spark, tmp_path):
+    at = [datetime.datetime(2020 + year, 1, 1, tzinfo=datetime.timezone.utc) for year in range(4)]
+    year_end = datetime.timedelta(days=364, hours=23, minutes=59, seconds=59, microseconds=5)
+
+    def row(key, study, person, raw, loaded, item=" Calm "):
+        return key, study, person, "s", item, raw, None, None, True, loaded
+
+    # Made-up answers: two loads of five people, copies that load again later, unknown ids, blanks and nulls.
+    rows = [row(100 * y + 10 * p + i, "0001", f"P{p} ", str(i * (p + y) % 5), at[y] + year_end * (i % 2)) for y in (0, 1) for p in range(5) for i in range(6)]
+    rows += [(*r[:-1], at[2]) for r in rows[:20]]
+    rows += [row(None, "0001", "p1", "4", at[0]), row(901, "0001", None, "3", at[1]), row(902, None, "p1", "3", at[1])]
+    rows += [row(903, "0001", "p8", None, at[0]), row(904, "0001", "p2", "1", None), row(905, "0002", "p1", "2", at[1], None), row(11, "0001", "p1", "2", at[1])]
+    answers = spark.createDataFrame(rows, ANSWERS)
+    sheet = coding_sheet(spark, [(s, 1, "calm", "rating_scale", "5", "") for s in ("0001", "0002")])
+    counts = reports.YearlyCounts(answers, sheet)
+    unreadable = answers.where(F.raise_error(F.lit("read again")).isNull())
+
+    def run(year, name, *own):
+        store = str(tmp_path / name)
+        reports.update_reports(own[0], sheet, store, 2020 + year, at[year], at[year + 1], *own[1:])
+        return _rows(reports.report_store(spark, store).read())
+
+    for year in range(3):
+        stored = run(year, "each", answers)
+        assert len(stored) == 1 and run(year, "once", unreadable, counts) == stored
+
+
 def test_studies_without_readable_documents(spark):
     docs = [("0001_a_b_metadata.json", "{}"), ("0002_c_metadata.json", '{"features": ['), ("0003.json", "{}"), ("0004_d.json", None)]
     found = stats.documented_studies(spark.createDataFrame(docs, "file_name string, raw string"))
